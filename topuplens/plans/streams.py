@@ -132,7 +132,7 @@ def run_report_stream(
     spark: SparkSession,
     messages: Callable[[], DataFrame],
     dim: DataFrame,
-    store: kv.HashClient | Callable[[], kv.HashClient],
+    store: kv.HashStore,
     output_base: str,
     slot_origin: str = FEED_START,
     available_now: bool = False,

@@ -3,20 +3,21 @@
 Reports are stored as absolute values (``HSET``), not increments, so a
 retried task or a replayed stream batch writes the same contents again.
 
-Writes run on the executors: ``write_hashes`` sends each partition through
-a client made by a caller-supplied factory, so connections are opened where
-the data is and never on the driver. Any client with ``hset(key, mapping)``
-and ``close()`` works; ``RedisHashClient`` wraps the ``redis`` package when it
-is installed, and ``FolderHashStore`` keeps the hashes as files in a shared
-folder (useful for tests and for environments without a store).
+A store is anything with ``write(rows)`` taking ``(hash_key, field, value)``
+rows. Two are provided:
+
+- ``ClientHashStore(factory)`` sends each partition through a client made on
+  the executor by a caller-supplied factory (any object with
+  ``hset(key, mapping)`` and ``close()``; ``RedisHashClient`` wraps the
+  ``redis`` package when installed). Connections are opened where the data
+  is, never on the driver.
+- ``FolderHashStore(path)`` keeps the hashes as JSON files in a shared
+  folder, written by Spark's own writer; the value of a field is its latest
+  write. Reading it back is a Spark job.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASH_COLUMNS = ["hash_key", "field", "value"]
+_WRITES_SCHEMA = "hash_key string, field string, value string, written_us bigint"
 
 
 class HashClient(Protocol):
@@ -32,30 +34,47 @@ class HashClient(Protocol):
     def close(self) -> None: ...
 
 
-def write_hashes(rows: DataFrame, client_factory: Callable[[], HashClient], batch_fields: int = 1000) -> None:
-    """Write ``(hash_key, field, value)`` rows through clients made on the executors.
+class HashStore(Protocol):
+    def write(self, rows: DataFrame) -> None: ...
 
-    Fields of one hash are grouped into one ``hset`` call per batch of rows.
+
+def write_hashes(rows: DataFrame, store: HashStore) -> None:
+    """Set the ``(hash_key, field, value)`` rows in the store."""
+    store.write(rows.select(*HASH_COLUMNS))
+
+
+class ClientHashStore:
+    """Writes through clients made on the executors by ``client_factory``.
+
+    Fields of one hash are grouped into one ``hset`` call per ``batch_fields``
+    rows.
     """
 
-    def send(partition: Iterable) -> None:
-        client = client_factory()
-        try:
-            pending: dict[str, dict[str, str]] = {}
-            count = 0
-            for row in partition:
-                pending.setdefault(row["hash_key"], {})[row["field"]] = row["value"]
-                count += 1
-                if count >= batch_fields:
-                    for key, mapping in pending.items():
-                        client.hset(key, mapping)
-                    pending, count = {}, 0
-            for key, mapping in pending.items():
-                client.hset(key, mapping)
-        finally:
-            client.close()
-
-    rows.select(*HASH_COLUMNS).foreachPartition(send)
+    def __init__(self, client_factory: Callable[[], HashClient], batch_fields: int = 1000):
+        self.client_factory = client_factory
+        self.batch_fields = batch_fields
+
+    def write(self, rows: DataFrame) -> None:
+        factory, batch_fields = self.client_factory, self.batch_fields
+
+        def send(partition: Iterable) -> None:
+            client = factory()
+            try:
+                pending: dict[str, dict[str, str]] = {}
+                count = 0
+                for row in partition:
+                    pending.setdefault(row["hash_key"], {})[row["field"]] = row["value"]
+                    count += 1
+                    if count >= batch_fields:
+                        for key, mapping in pending.items():
+                            client.hset(key, mapping)
+                        pending, count = {}, 0
+                for key, mapping in pending.items():
+                    client.hset(key, mapping)
+            finally:
+                client.close()
+
+        rows.select(*HASH_COLUMNS).foreachPartition(send)
 
 
 class RedisHashClient:
@@ -76,57 +95,24 @@ class RedisHashClient:
 
 
 class FolderHashStore:
-    """A hash store kept as JSON-lines files in a folder visible to all executors.
+    """A hash store kept as JSON files in a folder that all executors can reach.
 
-    Every client writes one new file with its fields and a write time; the
-    value of a field is its latest write. Reading the store is a Spark job
-    (``current``), so the contents are never gathered on one machine.
+    Each write appends its rows stamped with the write's start time; the
+    current value of a field is the one from its latest write.
     """
 
     def __init__(self, path: str):
-        self.path = local_path(path)
+        self.path = path
 
-    def __call__(self) -> _FolderHashWriter:
-        return _FolderHashWriter(self.path)
+    def write(self, rows: DataFrame) -> None:
+        stamped = rows.select(
+            *HASH_COLUMNS, F.unix_micros(F.current_timestamp()).alias("written_us")
+        )
+        stamped.write.mode("append").json(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The store's contents: one ``(hash_key, field, value)`` per field."""
-        if not os.path.isdir(self.path) or not any(n.endswith(".jsonl") for n in os.listdir(self.path)):
-            return spark.createDataFrame([], "hash_key string, field string, value string")
-        writes = spark.read.schema(
-            "hash_key string, field string, value string, written_ns bigint, seq bigint"
-        ).json(os.path.join(self.path, "*.jsonl"))
-        latest = F.max_by("value", F.struct("written_ns", "seq"))
-        return writes.groupBy("hash_key", "field").agg(latest.alias("value"))
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path; other paths unchanged."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" in path:
-        raise ValueError(f"FolderHashStore needs a mounted folder, not {path}")
-    return path
-
-
-class _FolderHashWriter:
-    def __init__(self, path: str):
-        os.makedirs(path, exist_ok=True)
-        self._final = os.path.join(path, f"part-{uuid.uuid4().hex}.jsonl")
-        self._tmp = os.path.join(path, f".{uuid.uuid4().hex}.tmp")
-        self._out = open(self._tmp, "w", encoding="utf-8")
-        self._seq = 0
-
-    def hset(self, key: str, mapping: dict[str, str]) -> None:
-        now = time.time_ns()
-        for field, value in mapping.items():
-            self._seq += 1
-            record = {"hash_key": key, "field": field, "value": value, "written_ns": now, "seq": self._seq}
-            self._out.write(json.dumps(record, ensure_ascii=False) + "\n")
-
-    def close(self) -> None:
-        self._out.close()
-        # Publish the file whole, so readers never see half a write.
-        os.replace(self._tmp, self._final)
+        writes = spark.read.schema(_WRITES_SCHEMA).json(self.path)
+        return writes.groupBy("hash_key", "field").agg(
+            F.max_by("value", "written_us").alias("value")
+        )

@@ -119,7 +119,7 @@ def current_totals(spark: SparkSession, output_path: str, keys: list[str], value
 def start_counter_query(
     aggregated: DataFrame,
     to_rows: Callable[[DataFrame], DataFrame],
-    client_factory: Callable[[], kv.HashClient],
+    store: kv.HashStore,
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
@@ -127,7 +127,7 @@ def start_counter_query(
     """Keep key-value hashes current: each batch sets the updated groups' absolute values."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        kv.write_hashes(to_rows(batch), client_factory)
+        kv.write_hashes(to_rows(batch), store)
 
     writer = (
         aggregated.writeStream.outputMode("update")
