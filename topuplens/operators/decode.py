@@ -89,8 +89,8 @@ SUCCESS_ID_DIGITS = 17
 FAILURE_ID_DIGITS = 12
 REQUEST_ID_DIGITS = 8
 
-# A JSON object spans the whole line, apart from surrounding whitespace.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# Whitespace JSON allows around a value: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
 
 # Columns added by ``decode``.
 DECODED_COLUMNS = [
@@ -113,8 +113,12 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
     """Add the decoded fields, the record kind and the reject reason.
 
     Keeps every input row and column. ``kind`` is ``notification``,
-    ``request`` or null (other service or rejected before the service was
-    known); ``reason`` is null for valid and ignored rows.
+    ``request`` or null (other service, or malformed); ``reason`` is null for
+    valid and ignored rows.
+
+    Both the JSON parse and the derived fields sit behind a generator, so
+    filters on ``kind`` or ``reason`` are not pushed below them and every
+    expression runs once per line.
     """
     parsed = df.select(
         "*",
@@ -128,42 +132,41 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
             )
         ),
     )
-    text = F.col(text_col)
+    text = F.trim(F.col(text_col), F.lit(JSON_WHITESPACE))
     service = F.coalesce(F.col(SERVICE_KEY), F.col(SERVICE_KEY_ALT))
     lowered = F.lower(service)
     kind = F.when(lowered == NOTIFICATION_SERVICE.lower(), F.lit(NOTIFICATION)).when(
         lowered == REQUEST_SERVICE.lower(), F.lit(REQUEST)
     )
-    malformed = F.col(_CORRUPT).isNotNull() | ~F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False))
+    is_object = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
+    malformed = F.col(_CORRUPT).isNotNull() | ~is_object
     result = F.col(RESULT_KEY)
     is_success = F.coalesce(result == F.lit(SUCCESS_CODE), F.lit(False))
-    request_id = F.col(REQUEST_ID_KEY)
 
     stage = parsed.select(
         *[F.col(c) for c in df.columns],
         service.alias("service"),
-        kind.alias("kind"),
+        F.when(~malformed, kind).alias("kind"),
         result.alias("result_code"),
         F.col(FEE_KEY).alias("charge_fee"),
-        request_id.alias("request_id"),
+        F.col(REQUEST_ID_KEY).alias("request_id"),
         F.col(NOTIFY_TIME_KEY).alias("notify_time"),
         F.col(PROVINCE_KEY).alias("province_code"),
-        (is_success & (kind == NOTIFICATION)).alias("_success_notification"),
         is_success.alias("is_success"),
         malformed.alias("_malformed"),
     )
-    success_notification = F.col("_success_notification")
+    kind_col = F.col("kind")
+    success_notification = F.col("is_success") & (kind_col == NOTIFICATION)
     request_instant = (
-        F.when(F.col("kind") == REQUEST, instant_from_prefix("request_id", REQUEST_ID_DIGITS))
+        F.when(kind_col == REQUEST, instant_from_prefix("request_id", REQUEST_ID_DIGITS))
         .when(success_notification, instant_from_prefix("request_id", SUCCESS_ID_DIGITS))
-        .when(F.col("kind") == NOTIFICATION, instant_from_prefix("request_id", FAILURE_ID_DIGITS))
+        .when(kind_col == NOTIFICATION, instant_from_prefix("request_id", FAILURE_ID_DIGITS))
     )
     notify_instant = F.when(success_notification, instant_from_digits("notify_time"))
     fee_amount = F.when(success_notification, charge_amount("charge_fee"))
     typed = stage.select(
-        *[c for c in stage.columns if not c.startswith("_")],
+        *[c for c in stage.columns],
         success_notification.alias("_success_notification"),
-        F.col("_malformed"),
         request_instant.alias("request_instant"),
         notify_instant.alias("notify_instant"),
         fee_amount.alias("fee_amount"),
@@ -177,15 +180,11 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
         .when(F.col("_success_notification") & F.col("fee_amount").isNull(), F.lit(BAD_FEE))
         .when(F.col("_success_notification") & F.col("notify_instant").isNull(), F.lit(BAD_NOTIFY_TIME))
     )
-    return typed.select(
-        *[F.col(c) for c in df.columns],
+    derived = F.struct(
         *[F.col(c) for c in DECODED_COLUMNS if c != "reason"],
         reason.alias("reason"),
-    ).withColumn(
-        # A malformed line has no trustworthy fields.
-        "kind",
-        F.when(F.col("reason") == MALFORMED_JSON, F.lit(None).cast("string")).otherwise(F.col("kind")),
     )
+    return typed.select(*[F.col(c) for c in df.columns], F.inline(F.array(derived)))
 
 
 def is_valid(kind: str | None = None) -> Column:

@@ -31,7 +31,7 @@ from topuplens.operators import reports as rep
 from topuplens.plans.outputs import fail_top_rows
 from topuplens.session import join_path, run_folder
 from topuplens.sinks import tables as tbl
-from topuplens.sources.logs import read_log_files
+from topuplens.sources.logs import read_log_files, spread
 
 FAIL_TABLE_COLUMNS = ["time", "city", "failnumber", "failrate"]
 USAGE = "usage: city_day <log location> <day yyyyMMdd>"
@@ -58,9 +58,11 @@ def read_landed_log(spark: SparkSession, location: str) -> DataFrame:
     ``line_no`` is null for them.
     """
     if location.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(location).select("file_name", "line_no", "line")
-    return read_log_files(spark, location).select(
-        "file_name", F.lit(None).cast("bigint").alias("line_no"), "line"
+        return spread(spark.read.parquet(location).select("file_name", "line_no", "line"))
+    return spread(
+        read_log_files(spark, location).select(
+            "file_name", F.lit(None).cast("bigint").alias("line_no"), "line"
+        )
     )
 
 

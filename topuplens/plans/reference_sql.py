@@ -23,7 +23,8 @@ raw AS (
   SELECT {keys}, {text_col} AS txt FROM {source}
 ),
 shaped AS (
-  SELECT *, coalesce(regexp_full_match(txt, '\\s*\\{{[\\s\\S]*\\}}\\s*') AND json_valid(txt), false) AS is_object
+  SELECT *, coalesce(starts_with(trim(txt, ' ' || chr(9) || chr(10) || chr(13)), '{{') AND ends_with(trim(txt, ' ' || chr(9) || chr(10) || chr(13)), '}}')
+                     AND json_valid(txt), false) AS is_object
   FROM raw
 ),
 fields AS (

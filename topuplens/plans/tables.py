@@ -22,7 +22,7 @@ from topuplens.operators import facts as fx
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
 from topuplens.operators import reports as rep
-from topuplens.sources.logs import read_table
+from topuplens.sources.logs import read_table, spread
 
 # Report day and list lengths of the standard daily run.
 REPORT_DAY = "20260415"
@@ -31,7 +31,7 @@ FAILURE_TOP_N = 5
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload")
+    return spread(read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload"))
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topup_log").select("file_name", "line_no", "line")
+    return spread(read_table(spark, tables_dir, "topup_log").select("file_name", "line_no", "line"))
 
 
 def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
