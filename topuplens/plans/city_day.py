@@ -34,6 +34,9 @@ from topuplens.sinks import tables as tbl
 from topuplens.sources.logs import read_log_files, spread
 
 FAIL_TABLE_COLUMNS = ["time", "city", "failnumber", "failrate"]
+# Partition columns are read back as text, not inferred as numbers.
+FAIL_TABLE_SCHEMA = "city string, failnumber bigint, failrate double, time string"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string, run_day string"
 USAGE = "usage: city_day <log location> <day yyyyMMdd>"
 
 
@@ -72,7 +75,11 @@ def store_failure_ranking(ranking: DataFrame, table: str) -> None:
 
 
 def read_failure_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*FAIL_TABLE_COLUMNS)
+    return spark.read.schema(FAIL_TABLE_SCHEMA).parquet(table).select(*FAIL_TABLE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(table)
 
 
 def run_city_day_job(

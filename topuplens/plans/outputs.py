@@ -24,6 +24,13 @@ from topuplens.sources.logs import read_table
 # Topic the log feeder publishes to and the report stream reads.
 LOG_TOPIC = "topup-log"
 
+# Stored facts; the partition column is read back as text, not inferred.
+FACTS_STORE_SCHEMA = (
+    "partition_no int, msg_offset bigint, request_id string, hour string, minute string, "
+    "province string, is_success boolean, fee decimal(18,2), is_paid boolean, latency_ms bigint, "
+    "day string"
+)
+
 FACTS_STORE_COLUMNS = [
     "partition_no",
     "msg_offset",
@@ -69,7 +76,12 @@ def notification_facts_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = join_path(run_folder(spark, "facts-store"), "notification_facts")
     facts = tb.named_topic_facts(spark, tables_dir)
     store_notification_facts(facts, path)
-    return spark.read.parquet(path).select(*FACTS_STORE_COLUMNS)
+    return read_notification_facts(spark, path)
+
+
+def read_notification_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored facts; a filter on ``day`` reads only that day's folder."""
+    return spark.read.schema(FACTS_STORE_SCHEMA).parquet(path).select(*FACTS_STORE_COLUMNS)
 
 
 # Key-value counters -------------------------------------------------------------------

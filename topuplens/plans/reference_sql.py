@@ -221,7 +221,7 @@ REJECTED_RECORDS_SQL = "WITH" + _LOG + """
 SELECT file_name, line_no, line, reason FROM decoded WHERE reason IS NOT NULL"""
 
 REQUEST_FACTS_SQL = "WITH" + _LOG + """
-SELECT file_name, line_no, left(request_id, 8) AS day, province_code, is_success
+SELECT file_name, line_no, request_id, left(request_id, 8) AS day, province_code, is_success
 FROM decoded WHERE kind = 'request' AND reason IS NULL"""
 
 PROVINCE_DIMENSION_SQL = "WITH" + _DIMENSION + """

@@ -191,20 +191,14 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume the daily overview stream from the saved consumer positions.
 
     Messages before their partition's saved position were processed by the
-    earlier run and are skipped; new positions are saved after each batch.
+    earlier run and are skipped (with Kafka, the positions become the
+    source's starting offsets instead); each finished batch stores its daily
+    partials and then saves its new positions.
     """
     commits = read_table(spark, tables_dir, "topic_commits")
     base = run_folder(spark, "stream-resume")
     resumed = pos.unprocessed_messages(topic_stream(spark, tables_dir), commits)
-    facts = srep.stream_facts(resumed)
-    out = join_path(base, "totals")
-    positions_out = join_path(base, "positions")
-    srep.run_to_end(
-        srep.start_changelog_query(
-            srep.running_daily_overview(facts), out, join_path(base, "checkpoint")
-        )
-    )
-    srep.run_to_end(
-        srep.start_position_query(resumed, positions_out, join_path(base, "positions-checkpoint"))
-    )
-    return srep.current_totals(spark, out, srep.DAILY_KEYS, srep.DAILY_VALUES)
+    partials = join_path(base, "daily_partials")
+    handler = srep.resume_handler(partials, join_path(base, "commits"))
+    srep.run_to_end(srep.start_per_batch_query(resumed, handler, join_path(base, "checkpoint")))
+    return srep.daily_totals_from_partials(spark.read.parquet(partials))

@@ -87,7 +87,7 @@ def notification_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fact per valid request line of the landed log."""
-    return fx.request_facts(decoded_log(spark, tables_dir)).drop("request_id")
+    return fx.request_facts(decoded_log(spark, tables_dir))
 
 
 def notification_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

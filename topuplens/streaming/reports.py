@@ -275,47 +275,57 @@ def start_per_batch_query(
     return writer.start()
 
 
-# Positions -------------------------------------------------------------------------
+# Resuming from saved positions --------------------------------------------------------
 
 
-def start_position_query(
-    messages: DataFrame,
-    commits_path: str,
-    checkpoint: str,
-    group: str = "topup-reports",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """After each batch, append the next offset of every partition it read.
+def daily_partials(facts: DataFrame) -> DataFrame:
+    """The daily overview of one micro-batch; partials of all batches add up to the totals."""
+    return rep.daily_overview(facts)
 
-    Rows have the saved-commit shape ``(consumer_group, partition_no,
-    next_offset, committed_at)``, so ``committed_positions`` reads them back.
-    A replayed batch rewrites its own commit rows.
-    """
 
-    def save(batch: DataFrame, epoch_id: int) -> None:
-        commits = batch.groupBy("partition_no").agg(
-            (F.max("msg_offset") + 1).cast("bigint").alias("next_offset")
-        )
-        tbl.write_epoch(
-            commits.select(
-                F.lit(group).alias("consumer_group"),
-                "partition_no",
-                "next_offset",
-                F.current_timestamp().alias("committed_at"),
-            ),
-            commits_path,
-            epoch_id,
-        )
-
-    return (
-        messages.select("partition_no", "msg_offset")
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(save)
-        .trigger(**trigger_args(available_now))
-        .start()
+def daily_totals_from_partials(partials: DataFrame) -> DataFrame:
+    """Cumulative daily overview: the sum of every stored batch's partials."""
+    return partials.groupBy("day").agg(
+        F.sum("total").cast("bigint").alias("total"),
+        F.coalesce(F.sum("money"), F.lit(0)).cast(MONEY_TYPE).alias("money"),
+        F.sum("success").cast("bigint").alias("success"),
+        F.sum("latency_ms").cast("bigint").alias("latency_ms"),
+    )
+
+
+def batch_positions(batch: DataFrame, group: str) -> DataFrame:
+    """Commit rows for a batch: the next offset of every partition it read."""
+    return batch.groupBy("partition_no").agg(
+        (F.max("msg_offset") + 1).cast("bigint").alias("next_offset")
+    ).select(
+        F.lit(group).alias("consumer_group"),
+        "partition_no",
+        "next_offset",
+        F.current_timestamp().alias("committed_at"),
     )
 
 
+def resume_handler(
+    partials_path: str, commits_path: str, group: str = "topup-reports"
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body of the resumed daily overview.
+
+    Stores the batch's daily partials under its epoch, then saves the batch's
+    positions in the commits shape ``(consumer_group, partition_no,
+    next_offset, committed_at)``. A replayed batch rewrites both.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tbl.write_epoch(daily_partials(stream_facts(batch)), partials_path, epoch_id)
+            tbl.write_epoch(batch_positions(batch, group), commits_path, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 # Stateless outputs -------------------------------------------------------------------
 
 
