@@ -40,7 +40,7 @@ from topuplens.operators import reports as rep
 from topuplens.session import join_path
 from topuplens.sinks import kv
 from topuplens.sinks import tables as tbl
-from topuplens.streaming.topic import trigger_args
+from topuplens.streaming.topic import start_with_partitions, trigger_args
 
 TOPIC_KEYS = ["partition_no", "msg_offset"]
 SLOT_SECONDS = 3600
@@ -108,7 +108,7 @@ def start_changelog_query(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start_with_partitions(writer, aggregated.sparkSession)
 
 
 def current_totals(spark: SparkSession, output_path: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -137,7 +137,7 @@ def start_counter_query(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start_with_partitions(writer, aggregated.sparkSession)
 
 
 def daily_counter_rows(batch: DataFrame) -> DataFrame:
@@ -272,7 +272,7 @@ def start_per_batch_query(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start_with_partitions(writer, messages.sparkSession)
 
 
 # Resuming from saved positions --------------------------------------------------------
@@ -347,7 +347,7 @@ def start_file_sink(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    return start_with_partitions(writer, rows.sparkSession)
 
 
 def landed_records(messages: DataFrame) -> DataFrame:

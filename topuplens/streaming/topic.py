@@ -15,6 +15,11 @@ from topuplens.sources.logs import TOPIC_SCHEMA
 # The report streams refresh on this interval until stopped.
 REFRESH_INTERVAL = "5 seconds"
 
+# Stream states are keyed by day, or by hour and province: small and bounded
+# by time, not by data volume. Their shuffle width is set when a query
+# starts and is kept in its checkpoint for good.
+MAX_STREAM_PARTITIONS = 64
+
 
 def read_topic_files(
     spark: SparkSession,
@@ -46,6 +51,26 @@ def single_file_glob(spark: SparkSession, path: str) -> str:
     return path
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """Shuffle width for stream queries: the cluster's cores, at most ``MAX_STREAM_PARTITIONS``."""
+    return max(1, min(spark.sparkContext.defaultParallelism, MAX_STREAM_PARTITIONS))
+
+
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None = None):
+    """Start a stream query whose shuffles (and state store) use ``partitions``.
+
+    The query copies the session settings when it starts, so the session's
+    own setting is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or stream_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def trigger_args(available_now: bool) -> dict:
     """``availableNow`` drains what is there and stops (tests, backfills);
     otherwise refresh every ``REFRESH_INTERVAL`` until stopped."""
