@@ -243,3 +243,19 @@ SELECT t.partition_no, t.end_offset, coalesce(p.next_offset, 0)::BIGINT AS commi
        (t.end_offset - coalesce(p.next_offset, 0))::BIGINT AS lag
 FROM (SELECT partition_no, (max(msg_offset) + 1)::BIGINT AS end_offset FROM topup_topic GROUP BY partition_no) t
 LEFT JOIN positions p USING (partition_no)"""
+
+_TOPIC_ARRIVALS = _decoded("topup_topic", "payload", "partition_no, msg_offset, broker_ts")
+
+LATE_NOTIFICATIONS_SQL = "WITH" + _TOPIC_ARRIVALS + """
+SELECT left(request_id, 8) AS day, count(*)::BIGINT AS notifications,
+       count(*) FILTER (WHERE epoch_ms(broker_ts) - epoch_ms(request_ts) > 3600000)::BIGINT AS late,
+       max(epoch_ms(broker_ts) - epoch_ms(request_ts))::BIGINT AS max_delay_ms
+FROM decoded WHERE kind = 'notification' AND reason IS NULL GROUP BY 1"""
+
+REDELIVERED_MESSAGES_SQL = "WITH" + _TOPIC + """
+SELECT request_id, partition_no AS first_partition_no, msg_offset AS first_offset, copies FROM (
+  SELECT request_id, partition_no, msg_offset,
+         row_number() OVER (PARTITION BY txt ORDER BY partition_no, msg_offset) AS rn,
+         (count(*) OVER (PARTITION BY txt))::BIGINT AS copies
+  FROM decoded WHERE kind IS NOT NULL AND reason IS NULL
+) WHERE rn = 1 AND copies >= 2"""

@@ -21,6 +21,7 @@ from topuplens.operators import decode as dec
 from topuplens.operators import facts as fx
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
+from topuplens.operators import quality as qual
 from topuplens.operators import reports as rep
 from topuplens.sources.logs import read_table, spread
 
@@ -105,6 +106,24 @@ def repeated_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.repeated_notifications(topic_facts(spark, tables_dir))
 
 
+def late_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day: notifications, late arrivals (over an hour) and the longest delay."""
+    messages = spread(
+        read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "broker_ts", "payload")
+    )
+    return qual.late_notifications(dec.decode(messages, "payload"))
+
+
+def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid topic records whose exact payload arrived more than once."""
+    return qual.redelivered_messages(decoded_topic(spark, tables_dir))
+
+
+def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day and province: approximate median and 95th percentile success latency."""
+    return qual.latency_quantiles(named_topic_facts(spark, tables_dir))
+
+
 # Provinces ------------------------------------------------------------------
 
 
