@@ -137,3 +137,8 @@ def test_city_day_job_replaces_its_day(spark, scratch):
     assert sum(v for k, v in first.items() if k[0] == "20170412") == 4
     reasons = {(r.line_no, r.reason) for r in cd.read_quarantine(spark, quarantine).collect()}
     assert reasons == fx_log.REJECTED
+
+
+def test_city_day_command_refuses_before_starting(capsys):
+    assert cd.main(["only-a-path"]) == 2
+    assert "usage" in capsys.readouterr().err

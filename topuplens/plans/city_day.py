@@ -113,3 +113,38 @@ def run_city_day_job(
     ranking = spark.read.parquet(ranking_path)
     store_failure_ranking(ranking, failure_table)
     return ranking.select("rank", "day", "province", "failures", "failure_rate")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``spark-submit topuplens/plans/city_day.py <log location> <yyyyMMdd>``.
+
+    The other locations come from the Spark configuration:
+    ``spark.topuplens.provinceFile`` (the province text file),
+    ``spark.topuplens.failureTable`` and ``spark.topuplens.quarantineTable``.
+    Bad arguments stop the job before Spark starts.
+    """
+    import sys
+
+    from topuplens.session import build_session
+    from topuplens.sources.logs import read_province_file
+
+    args = sys.argv[1:] if argv is None else argv
+    try:
+        parse_args(args)
+    except ValueError as exc:
+        print(exc, file=sys.stderr)
+        return 2
+    spark = build_session(app_name="topup-city-day")
+    conf = spark.conf
+    run_city_day_job(
+        spark,
+        args,
+        read_province_file(spark, conf.get("spark.topuplens.provinceFile")),
+        conf.get("spark.topuplens.failureTable"),
+        conf.get("spark.topuplens.quarantineTable"),
+    )
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

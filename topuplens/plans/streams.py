@@ -202,3 +202,52 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     handler = srep.resume_handler(partials, join_path(base, "commits"))
     srep.run_to_end(srep.start_per_batch_query(resumed, handler, join_path(base, "checkpoint")))
     return srep.daily_totals_from_partials(spark.read.parquet(partials))
+
+
+def main() -> None:
+    """Run the report stream from Kafka until stopped (``spark-submit topuplens/plans/streams.py``).
+
+    Settings come from the Spark configuration: ``spark.topuplens.kafkaServers``,
+    ``spark.topuplens.topic`` (default ``topup-log``), ``spark.topuplens.provinceFile``,
+    ``spark.topuplens.outputDir`` (per-batch tables and checkpoints, on shared
+    storage), ``spark.topuplens.redisHost`` and ``spark.topuplens.redisPort``.
+    When ``spark.topuplens.commitsTable`` names saved consumer positions, a
+    first start begins from them; later starts resume from the checkpoints.
+    """
+    import functools
+
+    from topuplens.session import build_session
+    from topuplens.sources.logs import read_kafka_topic, read_province_file
+    from topuplens.streaming.topic import starting_offsets_json
+
+    spark = build_session(app_name="topup-report-stream")
+    conf = spark.conf
+    servers = conf.get("spark.topuplens.kafkaServers")
+    topic = conf.get("spark.topuplens.topic", "topup-log")
+    starting = "earliest"
+    commits = conf.get("spark.topuplens.commitsTable", None)
+    if commits:
+        starting = starting_offsets_json(pos.committed_positions(spark.read.parquet(commits)), topic)
+    store = kv.ClientHashStore(
+        functools.partial(
+            kv.RedisHashClient,
+            host=conf.get("spark.topuplens.redisHost", "localhost"),
+            port=int(conf.get("spark.topuplens.redisPort", "6379")),
+        )
+    )
+    dim = srep.cached_dimension(
+        prov.province_dimension(read_province_file(spark, conf.get("spark.topuplens.provinceFile")))
+    )
+    run_report_stream(
+        spark,
+        lambda: read_kafka_topic(spark, servers, topic, starting_offsets=starting),
+        dim,
+        store,
+        conf.get("spark.topuplens.outputDir"),
+        available_now=False,
+    )
+    spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
