@@ -142,3 +142,42 @@ def test_city_day_job_replaces_its_day(spark, scratch):
 def test_city_day_command_refuses_before_starting(capsys):
     assert cd.main(["only-a-path"]) == 2
     assert "usage" in capsys.readouterr().err
+
+
+class _FileClient:
+    """A made-up hash client that appends each HSET to a local file."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self._out = open(os.path.join(folder, f"{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8")
+
+    def hset(self, key, mapping):
+        import json
+
+        for field, value in mapping.items():
+            self._out.write(json.dumps([key, field, value], ensure_ascii=False) + "\n")
+
+    def close(self):
+        self._out.close()
+
+
+def test_client_store_sends_every_field_once_per_write(spark, scratch):
+    import functools
+    import json
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = spark.createDataFrame(
+        [(f"2017041{d}", f, str(d * 10)) for d in range(3) for f in ("total", "money")],
+        "hash_key string, field string, value string",
+    ).repartition(3)
+    store = kv.ClientHashStore(functools.partial(_FileClient, scratch), batch_fields=2)
+    kv.write_hashes(rows, store)
+    sent = []
+    for name in os.listdir(scratch):
+        with open(os.path.join(scratch, name), encoding="utf-8") as handle:
+            sent.extend(tuple(json.loads(line)) for line in handle)
+    assert sorted(sent) == sorted(tuple(r) for r in rows.collect())
