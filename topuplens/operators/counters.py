@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.functions.numbers import MONEY_TYPE
-
 # Field names of a day hash, in the order the store lists them.
 DAY_FIELDS = ["total", "money", "success", "time"]
 MONEY_FIELD = "money"
@@ -79,7 +77,3 @@ def merge_counters(existing: DataFrame, new: DataFrame) -> DataFrame:
         .alias("value"),
     )
 
-
-def money_column(values: DataFrame) -> DataFrame:
-    """Parse stored money text back to ``decimal(18,2)``."""
-    return values.withColumn("value", F.col("value").cast(MONEY_TYPE))

@@ -17,7 +17,7 @@ from topuplens.functions.timekeys import day_key, hour_key, latency_ms, minute_k
 from topuplens.operators.decode import NOTIFICATION, REQUEST, valid_records
 
 TOPIC_KEYS = ["partition_no", "msg_offset"]
-LOG_KEYS = ["file_name", "line_no"]
+LINE_KEYS = ["file_name", "line_no"]
 
 NOTIFICATION_MEASURES = [
     "request_id",
@@ -75,7 +75,7 @@ def notification_latency(decoded: DataFrame, keys: list[str] | None = None) -> D
 
 def request_facts(decoded: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One fact per valid request: day, province code and success. The fee is not used."""
-    keys = keys if keys is not None else LOG_KEYS
+    keys = keys if keys is not None else LINE_KEYS
     return valid_records(decoded, REQUEST).select(
         *keys,
         "request_id",

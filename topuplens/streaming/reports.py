@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topuplens.functions.numbers import MONEY_TYPE, percent, round_half_up
-from topuplens.operators import counters as cnt
 from topuplens.operators import decode as dec
 from topuplens.operators import facts as fx
 from topuplens.operators import provinces as prov
@@ -140,14 +139,6 @@ def start_counter_query(
     return start_with_partitions(writer, aggregated.sparkSession)
 
 
-def daily_counter_rows(batch: DataFrame) -> DataFrame:
-    return cnt.daily_counter_rows(batch)
-
-
-def hourly_counter_rows(batch: DataFrame) -> DataFrame:
-    return cnt.hourly_failure_rows(batch)
-
-
 # Per-batch reports ----------------------------------------------------------------
 
 
