@@ -71,3 +71,21 @@ def test_day_filter_prunes_stored_partitions(spark, scratch):
 def test_partial_aggregation_before_shuffle(spark, data_dir):
     plan = _plan(tb.daily_overview(spark, os.path.join(data_dir, "sf0.001")).where(F.lit(True)))
     assert plan.count("HashAggregate") >= 2 or "partial_" in plan
+
+
+def test_reports_from_stored_facts_match_and_prune(spark, data_dir, scratch):
+    from topuplens.plans import fact_tables as ft
+
+    sf = os.path.join(data_dir, "sf0.01")
+    paths = ft.store_fact_tables(spark, sf, scratch)
+    requests = ft.read_request_facts(spark, paths.requests)
+    stored = rep.daily_failure_ranking(requests, "20260415")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, tb.daily_failure_ranking(spark, sf).collect()))
+    assert "PartitionFilters: [isnotnull(day" in _plan(stored)
+    facts = ft.read_notification_facts(spark, paths.notifications)
+    overview = rep.daily_overview(facts)
+    assert sorted(map(tuple, overview.collect())) == sorted(map(tuple, tb.daily_overview(spark, sf).collect()))
+    # A rerun replaces the days it writes instead of adding rows.
+    before = facts.count()
+    ft.store_fact_tables(spark, sf, scratch)
+    assert ft.read_notification_facts(spark, paths.notifications).count() == before

@@ -14,7 +14,7 @@ from topuplens.operators import decode as dec
 from topuplens.operators import facts as fx
 from topuplens.operators import reports as rep
 from topuplens.plans import city_day as cd
-from topuplens.plans.outputs import read_notification_facts, store_notification_facts
+from topuplens.plans.fact_tables import read_notification_facts, store_notification_facts
 from topuplens.sinks import kv
 from topuplens.sinks import text as txt
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topuplens.operators import counters as cnt
 from topuplens.operators import reports as rep
+from topuplens.plans import fact_tables as ft
 from topuplens.plans import tables as tb
 from topuplens.session import join_path, run_folder
 from topuplens.sinks import kv
@@ -24,28 +25,6 @@ from topuplens.sources.logs import read_table
 # Topic the log feeder publishes to and the report stream reads.
 LOG_TOPIC = "topup-log"
 
-# Stored facts; the partition column is read back as text, not inferred.
-FACTS_STORE_SCHEMA = (
-    "partition_no int, msg_offset bigint, request_id string, hour string, minute string, "
-    "province string, is_success boolean, fee decimal(18,2), is_paid boolean, latency_ms bigint, "
-    "day string"
-)
-
-FACTS_STORE_COLUMNS = [
-    "partition_no",
-    "msg_offset",
-    "request_id",
-    "day",
-    "hour",
-    "minute",
-    "province",
-    "is_success",
-    "fee",
-    "is_paid",
-    "latency_ms",
-]
-
-
 # Text and topic ---------------------------------------------------------------
 
 
@@ -66,22 +45,11 @@ def log_feeder_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Facts store ----------------------------------------------------------------------
 
 
-def store_notification_facts(named_facts: DataFrame, path: str) -> None:
-    """Store facts partitioned by day; a rerun replaces the days it writes."""
-    tbl.replace_partition(named_facts.select(*FACTS_STORE_COLUMNS), path, "day")
-
-
 def notification_facts_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notification facts with province names, stored partitioned by request day."""
     path = join_path(run_folder(spark, "facts-store"), "notification_facts")
-    facts = tb.named_topic_facts(spark, tables_dir)
-    store_notification_facts(facts, path)
-    return read_notification_facts(spark, path)
-
-
-def read_notification_facts(spark: SparkSession, path: str) -> DataFrame:
-    """The stored facts; a filter on ``day`` reads only that day's folder."""
-    return spark.read.schema(FACTS_STORE_SCHEMA).parquet(path).select(*FACTS_STORE_COLUMNS)
+    ft.store_notification_facts(tb.named_topic_facts(spark, tables_dir), path)
+    return ft.read_notification_facts(spark, path)
 
 
 # Key-value counters -------------------------------------------------------------------
