@@ -160,3 +160,30 @@ def test_enrichment_keeps_every_notification(spark, topic, dim, scratch):
     enriched = spark.read.parquet(out).collect()
     assert len(enriched) == 8
     assert {r.msg_offset + 1: r.province for r in enriched}[7] == "未知"
+
+
+def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
+    from topuplens.plans.streams import run_report_stream
+
+    source = os.path.join(scratch, "topic")
+    store = kv.FolderHashStore(os.path.join(scratch, "store"))
+    base = os.path.join(scratch, "job")
+
+    def run():
+        for query in run_report_stream(
+            spark, lambda: read_topic_files(spark, source), dim, store, base, slot_origin=ORIGIN, available_now=True
+        ):
+            srep.run_to_end(query)
+
+    _land(topic, source, first=True)
+    run()
+    _land(topic, source, first=False)
+    run()
+    got = {tuple(r) for r in store.current(spark).collect()}
+    hours = {(h, p, str(n)) for h, p, n in fx_log.HOURLY_PROVINCE_FAILURES}
+    assert hours <= got
+    assert ("20170412", "money", "3049.99") in got and ("20170413", "time", "-100") in got
+    assert len(got) == len(hours) + 8
+    outputs = srep.PerBatchOutputs(os.path.join(base, "per_batch"))
+    assert {tuple(r) for r in outputs.success_ranking(spark).collect()} == fx_log.SUCCESS_PER_BATCH
+    assert {(r.msg_offset + 1, r.reason) for r in outputs.rejected(spark).collect()} == fx_log.REJECTED
