@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from topuplens.session import join_path
 
 
-def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one stream batch's rows to ``<path>/epoch_id=<n>``, replacing an earlier attempt."""
+def write_epoch(batch: DataFrame, path: str, epoch_id: int, files: int | None = None) -> None:
+    """Write one stream batch's rows to ``<path>/epoch_id=<n>``, replacing an earlier attempt.
+
+    ``files`` caps the number of files, for outputs whose size is bounded
+    (aggregated partials), so a fast trigger does not leave a file per shuffle
+    partition behind every batch.
+    """
+    if files:
+        batch = batch.coalesce(files)
     batch.write.mode("overwrite").parquet(join_path(path, f"epoch_id={int(epoch_id)}"))
 
 

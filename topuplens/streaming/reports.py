@@ -97,7 +97,8 @@ def start_changelog_query(
     """Write the groups each batch updates to an epoch-keyed changelog table."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        tbl.write_epoch(batch, output_path, epoch_id)
+        # One row per day (or hour and province) updated in this batch.
+        tbl.write_epoch(batch, output_path, epoch_id, files=1)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -238,9 +239,9 @@ def per_batch_handler(
             )
             if "success" in reports:
                 named = prov.attach_province(facts, dimension)
-                tbl.write_epoch(success_partials(named), outputs.success, epoch_id)
+                tbl.write_epoch(success_partials(named), outputs.success, epoch_id, files=1)
             if "revenue" in reports:
-                tbl.write_epoch(revenue_partials(facts), outputs.revenue, epoch_id)
+                tbl.write_epoch(revenue_partials(facts), outputs.revenue, epoch_id, files=1)
         finally:
             decoded.unpersist()
         if on_written is not None:
@@ -309,8 +310,8 @@ def resume_handler(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            tbl.write_epoch(daily_partials(stream_facts(batch)), partials_path, epoch_id)
-            tbl.write_epoch(batch_positions(batch, group), commits_path, epoch_id)
+            tbl.write_epoch(daily_partials(stream_facts(batch)), partials_path, epoch_id, files=1)
+            tbl.write_epoch(batch_positions(batch, group), commits_path, epoch_id, files=1)
         finally:
             batch.unpersist()
 
