@@ -259,3 +259,116 @@ SELECT request_id, partition_no AS first_partition_no, msg_offset AS first_offse
          (count(*) OVER (PARTITION BY txt))::BIGINT AS copies
   FROM decoded WHERE kind IS NOT NULL AND reason IS NULL
 ) WHERE rn = 1 AND copies >= 2"""
+
+# Derived reports ---------------------------------------------------------------
+
+PROVINCE_SUCCESS_TOP_N_SQL = "SELECT * FROM (" + PROVINCE_SUCCESS_RANKING_SQL + "\n) WHERE rank <= 10"
+
+FAILURE_RANKING_TOP_N_SQL = "SELECT * FROM (" + DAILY_FAILURE_RANKING_SQL + "\n) WHERE rank <= 5"
+
+MINUTE_TO_HOUR_ROLLUP_SQL = HOURLY_REVENUE_SQL
+
+NOTIFICATION_LATENCY_SQL = "WITH" + _TOPIC + """
+SELECT partition_no, msg_offset, request_id,
+       request_ts::TIMESTAMPTZ AS request_time, notify_ts::TIMESTAMPTZ AS notify_time,
+       (epoch_ms(notify_ts) - epoch_ms(request_ts))::BIGINT AS latency_ms
+FROM decoded WHERE kind = 'notification' AND reason IS NULL AND is_success"""
+
+CLOCK_SKEW_NOTIFICATIONS_SQL = "WITH" + _TOPIC + """
+SELECT partition_no, msg_offset, request_id, (epoch_ms(notify_ts) - epoch_ms(request_ts))::BIGINT AS latency_ms
+FROM decoded WHERE kind = 'notification' AND reason IS NULL AND is_success
+  AND epoch_ms(notify_ts) - epoch_ms(request_ts) < 0"""
+
+# Stored outputs ------------------------------------------------------------------
+
+DAILY_COUNTERS_KV_SQL = TOPIC_FACTS_CTE + """,
+overview AS (
+  SELECT day, count(*) AS total, sum(fee)::DECIMAL(18,2) AS money,
+         count(*) FILTER (WHERE is_success) AS success, sum(latency_ms) AS latency_ms
+  FROM facts GROUP BY day
+)
+SELECT day AS hash_key, 'total' AS field, total::VARCHAR AS value FROM overview
+UNION ALL SELECT day, 'money', money::VARCHAR FROM overview
+UNION ALL SELECT day, 'success', success::VARCHAR FROM overview
+UNION ALL SELECT day, 'time', latency_ms::BIGINT::VARCHAR FROM overview"""
+
+HOURLY_FAILURES_KV_SQL = TOPIC_FACTS_CTE + """
+SELECT hour AS hash_key, province AS field, (count(*) FILTER (WHERE NOT is_success))::VARCHAR AS value
+FROM named GROUP BY hour, province"""
+
+KV_COUNTER_UPSERT_SQL = """
+WITH new_counters AS (
+""" + DAILY_COUNTERS_KV_SQL + """
+UNION ALL
+SELECT * FROM (""" + HOURLY_FAILURES_KV_SQL + """)
+),
+amounts AS (
+  SELECT hash_key, field, value::DECIMAL(38,10) AS amount FROM counter_snapshot
+  UNION ALL SELECT hash_key, field, value::DECIMAL(38,10) FROM new_counters
+)
+SELECT hash_key, field,
+       CASE WHEN field = 'money' AND length(hash_key) = 8
+            THEN sum(round(amount, 2))::DECIMAL(38,2)::VARCHAR
+            ELSE sum(amount)::DECIMAL(38,0)::BIGINT::VARCHAR END AS value
+FROM amounts GROUP BY hash_key, field"""
+
+SUCCESS_RANKING_JDBC_SQL = "SELECT province AS city, success_rate AS cuccess FROM (" + PROVINCE_SUCCESS_RANKING_SQL + "\n)"
+
+HOURLY_REVENUE_JDBC_SQL = "SELECT hour, paid_count AS count, money FROM (" + HOURLY_REVENUE_SQL + "\n)"
+
+NOTIFICATION_FACTS_STORE_SQL = TOPIC_FACTS_CTE + """
+SELECT partition_no, msg_offset, request_id, day, hour, minute, province, is_success,
+       fee::DECIMAL(18,2) AS fee, is_paid, latency_ms::BIGINT AS latency_ms
+FROM named"""
+
+LOG_PUBLISH_AND_SCAN_SQL = "SELECT line FROM topup_log"
+
+LOG_FEEDER_PUBLISH_SQL = "SELECT NULL::VARCHAR AS key, line AS value FROM topup_log"
+
+# Stream outputs -------------------------------------------------------------------
+
+LANDED_TOPIC_RECORDS_SQL = "WITH" + _TOPIC + """
+SELECT partition_no, msg_offset, service, result_code, charge_fee, request_id, notify_time, province_code
+FROM decoded WHERE kind IS NOT NULL AND reason IS NULL"""
+
+QUARANTINED_TOPIC_MESSAGES_SQL = "WITH" + _decoded("topup_topic", "payload", "partition_no, msg_offset, payload") + """
+SELECT partition_no, msg_offset, payload, reason FROM decoded WHERE reason IS NOT NULL"""
+
+ENRICHED_NOTIFICATIONS_SQL = TOPIC_FACTS_CTE + """
+SELECT partition_no, msg_offset, day, hour, province, is_success, fee::DECIMAL(18,2) AS fee FROM named"""
+
+REPORT_STREAM_STORE_SQL = DAILY_COUNTERS_KV_SQL + "\nUNION ALL\nSELECT * FROM (" + HOURLY_FAILURES_KV_SQL + "\n)"
+
+_RESUMED = """(
+  SELECT t.* FROM topup_topic t
+  LEFT JOIN (""" + COMMITTED_POSITIONS_SQL + """
+  ) p ON t.partition_no = p.partition_no
+  WHERE t.msg_offset >= coalesce(p.next_offset, 0)
+) resumed"""
+
+RESUMED_DAILY_OVERVIEW_SQL = "WITH" + _decoded(_RESUMED, "payload", "partition_no, msg_offset") + "," + _DIMENSION + "," + _FACTS + """
+SELECT day, count(*)::BIGINT AS total, sum(fee)::DECIMAL(18,2) AS money,
+       count(*) FILTER (WHERE is_success)::BIGINT AS success, sum(latency_ms)::BIGINT AS latency_ms
+FROM facts GROUP BY day"""
+
+_ARRIVAL_FACTS = "WITH" + _TOPIC_ARRIVALS + "," + _DIMENSION + """,
+arrival_facts AS (
+  SELECT floor((epoch_ms(broker_ts) - epoch_ms(TIMESTAMPTZ '2026-04-01 00:00:00+00')) / 3600000)::BIGINT AS batch_id,
+    left(request_id, 10) AS hour, province_code, is_success,
+    CASE WHEN is_success THEN fee_amount ELSE 0::DECIMAL(18,2) END AS fee
+  FROM decoded WHERE kind = 'notification' AND reason IS NULL
+),
+named_arrivals AS (
+  SELECT f.*, coalesce(d.province, '未知') AS province
+  FROM arrival_facts f LEFT JOIN dimension d ON f.province_code = d.province_code AND f.province_code <> ''
+)"""
+
+SUCCESS_RANKING_PER_ARRIVAL_HOUR_SQL = _ARRIVAL_FACTS + f"""
+SELECT batch_id, (row_number() OVER (PARTITION BY batch_id ORDER BY total DESC, province))::INTEGER AS rank,
+       province, total, {_rate("success", "total", 1)} AS success_rate
+FROM (SELECT batch_id, province, count(*)::BIGINT AS total, count(*) FILTER (WHERE is_success) AS success
+      FROM named_arrivals GROUP BY batch_id, province)"""
+
+HOURLY_REVENUE_PER_ARRIVAL_HOUR_SQL = _ARRIVAL_FACTS + """
+SELECT batch_id, hour, count(*) FILTER (WHERE fee <> 0)::BIGINT AS paid_count, sum(fee)::DECIMAL(18,2) AS money
+FROM arrival_facts GROUP BY batch_id, hour"""
