@@ -32,19 +32,13 @@ NOTIFICATION_MEASURES = [
 ]
 
 
-def notification_facts(decoded: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One fact per valid notification.
-
-    ``fee`` is the charge on success, else 0; ``is_paid`` is ``fee != 0``;
-    ``latency_ms`` is notify time minus request time on success, else 0.
-    """
-    keys = keys if keys is not None else TOPIC_KEYS
+def notification_fact_columns() -> list:
+    """The fact columns of a decoded notification (meaningful for valid ones)."""
     fee = F.when(F.col("is_success"), F.col("fee_amount")).otherwise(F.lit(0).cast(MONEY_TYPE))
     latency = F.when(
         F.col("is_success"), latency_ms("request_instant", "notify_instant")
     ).otherwise(F.lit(0).cast("bigint"))
-    return valid_records(decoded, NOTIFICATION).select(
-        *keys,
+    return [
         F.col("request_id"),
         day_key("request_id").alias("day"),
         hour_key("request_id").alias("hour"),
@@ -54,7 +48,17 @@ def notification_facts(decoded: DataFrame, keys: list[str] | None = None) -> Dat
         fee.cast(MONEY_TYPE).alias("fee"),
         (fee != 0).alias("is_paid"),
         latency.cast("bigint").alias("latency_ms"),
-    )
+    ]
+
+
+def notification_facts(decoded: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One fact per valid notification.
+
+    ``fee`` is the charge on success, else 0; ``is_paid`` is ``fee != 0``;
+    ``latency_ms`` is notify time minus request time on success, else 0.
+    """
+    keys = keys if keys is not None else TOPIC_KEYS
+    return valid_records(decoded, NOTIFICATION).select(*keys, *notification_fact_columns())
 
 
 def notification_latency(decoded: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.operators import counters as cnt
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
-from topuplens.session import join_path, run_folder, table_path
+from topuplens.session import join_path, make_dirs, run_folder, table_path
 from topuplens.sinks import kv
 from topuplens.sources.logs import read_table
 from topuplens.streaming import reports as srep
@@ -137,37 +137,53 @@ def run_report_stream(
     slot_origin: str = FEED_START,
     available_now: bool = False,
 ) -> list:
-    """Start the report job: running day and hour counters in the hash store,
-    plus the per-batch ranking, revenue and quarantine tables.
-
-    ``messages`` makes a fresh topic stream for each query (each query keeps
-    its own position in its checkpoint). Returns the started queries.
+    """Start the report job and return its queries.
+
+    1. The topic is decoded once and landed as compact typed rows
+       (``<output_base>/landed``) through Spark's exactly-once file sink.
+    2. Two stateful queries read the landed rows as a stream and keep the
+       running day counters and hour-province failures in the hash store.
+    3. A stateless query reads them too and stores, per batch, the province
+       success ranking, hourly revenue and the quarantine of rejected messages.
+
+    Each query keeps its own checkpoint. With ``available_now`` the landing
+    query drains the topic before the report queries start, so they see all
+    of it; otherwise every query refreshes every 5 seconds until stopped.
     """
-    facts = srep.stream_facts(messages())
+    landed_path = join_path(output_base, "landed")
+    checkpoints = join_path(output_base, "checkpoints")
+    make_dirs(spark, landed_path)
+    landing = srep.start_file_sink(
+        srep.land_decoded(messages()), landed_path, join_path(checkpoints, "landing"), available_now
+    )
+    if available_now:
+        srep.run_to_end(landing)
+
+    def facts() -> DataFrame:
+        return srep.facts_from_landed(srep.read_landed(spark, landed_path))
+
     daily = srep.start_counter_query(
-        srep.running_daily_overview(facts),
+        srep.running_daily_overview(facts()),
         cnt.daily_counter_rows,
         store,
-        join_path(output_base, "checkpoints", "daily"),
+        join_path(checkpoints, "daily"),
         available_now,
-        name=None,
     )
-    named = srep.enrich(srep.stream_facts(messages()), dim)
     hourly = srep.start_counter_query(
-        srep.running_hourly_failures(named),
+        srep.running_hourly_failures(srep.enrich(facts(), dim)),
         cnt.hourly_failure_rows,
         store,
-        join_path(output_base, "checkpoints", "hourly"),
+        join_path(checkpoints, "hourly"),
         available_now,
     )
     outputs = srep.PerBatchOutputs(join_path(output_base, "per_batch"))
     per_batch = srep.start_per_batch_query(
-        messages(),
-        srep.per_batch_handler(dim, outputs, slot_origin),
-        join_path(output_base, "checkpoints", "per_batch"),
+        srep.read_landed(spark, landed_path),
+        srep.per_batch_handler(dim, outputs, slot_origin, landed=True),
+        join_path(checkpoints, "per_batch"),
         available_now,
     )
-    return [daily, hourly, per_batch]
+    return [landing, daily, hourly, per_batch]
 
 
 def recharge_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

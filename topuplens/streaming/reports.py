@@ -217,26 +217,28 @@ def per_batch_handler(
     slot_seconds: int = SLOT_SECONDS,
     reports: tuple[str, ...] = ("success", "revenue", "quarantine"),
     on_written: Callable[[int], None] | None = None,
+    landed: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body: decode once, then store each per-batch output.
 
-    The decoded batch is cached while the outputs are written and released
-    afterwards. ``on_written(epoch_id)`` runs after the writes and before
-    Spark records the batch as done (for metrics or alerts).
+    The batch holds raw topic messages, or landed decoded rows when
+    ``landed`` is set (see ``land_decoded``). It is cached while the outputs
+    are written and released afterwards. ``on_written(epoch_id)`` runs after
+    the writes and before Spark records the batch as done (for metrics or
+    alerts).
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        decoded = dec.decode(batch, "payload").persist()
+        decoded = (batch if landed else dec.decode(batch, "payload")).persist()
         try:
+            if landed:
+                rejects, facts = rejects_from_landed(decoded), facts_from_landed(decoded)
+            else:
+                rejects = dec.rejected(decoded).select(*TOPIC_KEYS, "payload", "reason")
+                facts = fx.notification_facts(decoded, keys=[*TOPIC_KEYS, "broker_ts"])
             if "quarantine" in reports:
-                tbl.write_epoch(
-                    dec.rejected(decoded).select(*TOPIC_KEYS, "payload", "reason"),
-                    outputs.quarantine,
-                    epoch_id,
-                )
-            facts = fx.notification_facts(decoded, keys=[*TOPIC_KEYS, "broker_ts"]).withColumn(
-                "batch_id", arrival_slot("broker_ts", slot_origin, slot_seconds)
-            )
+                tbl.write_epoch(rejects, outputs.quarantine, epoch_id)
+            facts = facts.withColumn("batch_id", arrival_slot("broker_ts", slot_origin, slot_seconds))
             if "success" in reports:
                 named = prov.attach_province(facts, dimension)
                 tbl.write_epoch(success_partials(named), outputs.success, epoch_id, files=1)
@@ -267,6 +269,47 @@ def start_per_batch_query(
     return start_with_partitions(writer, messages.sparkSession)
 
 
+# Landed decoded messages ---------------------------------------------------------------
+
+# One row per message of a known service or rejected: its outcome, the fact
+# columns (meaningful for valid notifications) and the raw payload of rejects.
+LANDED_SCHEMA = (
+    "partition_no int, msg_offset bigint, broker_ts timestamp, kind string, reason string, payload string, "
+    "request_id string, day string, hour string, minute string, province_code string, is_success boolean, "
+    "fee decimal(18,2), is_paid boolean, latency_ms bigint"
+)
+
+
+def land_decoded(messages: DataFrame) -> DataFrame:
+    """Decoded topic messages as compact typed rows, for reports to read instead of JSON."""
+    decoded = dec.decode(messages, "payload")
+    return decoded.where(F.col("kind").isNotNull() | F.col("reason").isNotNull()).select(
+        *TOPIC_KEYS,
+        "broker_ts",
+        "kind",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+        *fx.notification_fact_columns(),
+    )
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the landed decoded rows as they are committed."""
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(path)
+
+
+def facts_from_landed(landed: DataFrame) -> DataFrame:
+    """Notification facts (with arrival time) of landed rows."""
+    return landed.where((F.col("kind") == dec.NOTIFICATION) & F.col("reason").isNull()).select(
+        *TOPIC_KEYS, "broker_ts", *fx.NOTIFICATION_MEASURES
+    )
+
+
+def rejects_from_landed(landed: DataFrame) -> DataFrame:
+    """Rejected messages of landed rows, with the raw payload and the reason."""
+    return landed.where(F.col("reason").isNotNull()).select(*TOPIC_KEYS, "payload", "reason")
+
+
 # Resuming from saved positions --------------------------------------------------------
 
 
