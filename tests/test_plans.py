@@ -89,3 +89,19 @@ def test_reports_from_stored_facts_match_and_prune(spark, data_dir, scratch):
     before = facts.count()
     ft.store_fact_tables(spark, sf, scratch)
     assert ft.read_notification_facts(spark, paths.notifications).count() == before
+
+
+def test_lookup_falls_back_to_a_shuffle_join_above_the_bound(spark):
+    decoded = dec.decode(fx_log.log_frame(spark), "line")
+    facts = fx.notification_facts(decoded, keys=["line_no"])
+    dim = prov.province_dimension(fx_log.province_frame(spark))
+    small = prov.attach_province(facts, dim)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = prov.attach_province(facts, dim, max_broadcast_codes=1)
+        plan = _plan(large)
+        got = sorted(map(tuple, large.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == sorted(map(tuple, small.collect()))
