@@ -61,7 +61,7 @@ def read_landed_log(spark: SparkSession, location: str) -> DataFrame:
     ``line_no`` is null for them.
     """
     if location.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.parquet(location).select("file_name", "line_no", "line"))
+        return spread(spark.read.parquet(location).select("file_name", "line_no", "line"), ["file_name", "line_no"])
     return spread(
         read_log_files(spark, location).select(
             "file_name", F.lit(None).cast("bigint").alias("line_no"), "line"

@@ -32,7 +32,8 @@ FAILURE_TOP_N = 5
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload"))
+    topic = read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload")
+    return spread(topic, ["partition_no", "msg_offset"])
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "topup_log").select("file_name", "line_no", "line"))
+    log = read_table(spark, tables_dir, "topup_log").select("file_name", "line_no", "line")
+    return spread(log, ["file_name", "line_no"])
 
 
 def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +111,8 @@ def repeated_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request day: notifications, late arrivals (over an hour) and the longest delay."""
     messages = spread(
-        read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "broker_ts", "payload")
+        read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "broker_ts", "payload"),
+        ["partition_no", "msg_offset"],
     )
     return qual.late_notifications(dec.decode(messages, "payload"))
 
