@@ -187,3 +187,18 @@ def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
     outputs = srep.PerBatchOutputs(os.path.join(base, "per_batch"))
     assert {tuple(r) for r in outputs.success_ranking(spark).collect()} == fx_log.SUCCESS_PER_BATCH
     assert {(r.msg_offset + 1, r.reason) for r in outputs.rejected(spark).collect()} == fx_log.REJECTED
+
+
+def test_empty_topic_gives_empty_results(spark, topic, dim, scratch):
+    source = os.path.join(scratch, "topic")
+    topic.limit(0).write.parquet(source)
+    facts = srep.stream_facts(read_topic_files(spark, source))
+    running = srep.running_daily_overview(facts)
+    out = os.path.join(scratch, "out")
+    srep.run_to_end(srep.start_changelog_query(running, out, os.path.join(scratch, "c1")))
+    assert srep.current_totals(spark, out, srep.DAILY_KEYS, srep.DAILY_VALUES, running.schema).count() == 0
+    outputs = srep.PerBatchOutputs(os.path.join(scratch, "per_batch"))
+    handler = srep.per_batch_handler(dim, outputs, ORIGIN)
+    srep.run_to_end(srep.start_per_batch_query(read_topic_files(spark, source), handler, os.path.join(scratch, "c2")))
+    assert outputs.success_ranking(spark).count() == 0 and outputs.hourly_revenue(spark).count() == 0
+    assert kv.FolderHashStore(os.path.join(scratch, "store")).current(spark).count() == 0

@@ -42,7 +42,7 @@ def _run_changelog(
     base = run_folder(spark, purpose)
     out = join_path(base, "totals")
     srep.run_to_end(srep.start_changelog_query(aggregated, out, join_path(base, "checkpoint")))
-    return srep.current_totals(spark, out, keys, values)
+    return srep.current_totals(spark, out, keys, values, aggregated.schema)
 
 
 def stream_daily_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -24,6 +24,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.session import path_exists
+
 HASH_COLUMNS = ["hash_key", "field", "value"]
 _WRITES_SCHEMA = "hash_key string, field string, value string, written_us bigint"
 
@@ -111,7 +113,9 @@ class FolderHashStore:
         stamped.write.mode("append").json(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The store's contents: one ``(hash_key, field, value)`` per field."""
+        """The store's contents: one ``(hash_key, field, value)`` per field (empty before any write)."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], "hash_key string, field string, value string")
         writes = spark.read.schema(_WRITES_SCHEMA).json(self.path)
         return writes.groupBy("hash_key", "field").agg(
             F.max_by("value", "written_us").alias("value")

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.session import join_path
+from pyspark.sql.types import StructType
+
+from topuplens.session import join_path, path_exists
 
 
 def write_epoch(batch: DataFrame, path: str, epoch_id: int, files: int | None = None) -> None:
@@ -30,12 +32,16 @@ def write_epoch(batch: DataFrame, path: str, epoch_id: int, files: int | None =
     batch.write.mode("overwrite").parquet(join_path(path, f"epoch_id={int(epoch_id)}"))
 
 
-def read_epochs(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batches of a changelog table, with their ``epoch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_epochs(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """All batches of a changelog table, with their ``epoch_id``.
+
+    With ``schema`` (the rows' columns, without ``epoch_id``), a table that no
+    batch has written yet reads as empty instead of failing.
+    """
+    if schema is not None and not path_exists(spark, path):
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("epoch_id", F.lit(None).cast("int"))
+    return spark.read.parquet(path)
 
 
 def latest_by_key(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

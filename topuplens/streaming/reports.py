@@ -111,9 +111,15 @@ def start_changelog_query(
     return start_with_partitions(writer, aggregated.sparkSession)
 
 
-def current_totals(spark: SparkSession, output_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current value of every group in a running-totals changelog."""
-    return tbl.latest_by_key(tbl.read_epochs(spark, output_path), keys, values)
+def current_totals(
+    spark: SparkSession, output_path: str, keys: list[str], values: list[str], schema=None
+) -> DataFrame:
+    """The current value of every group in a running-totals changelog.
+
+    ``schema`` (the aggregate's schema) lets a changelog with no batch yet
+    read as empty.
+    """
+    return tbl.latest_by_key(tbl.read_epochs(spark, output_path, schema), keys, values)
 
 
 def start_counter_query(
@@ -191,6 +197,11 @@ def per_batch_hourly_revenue(partials: DataFrame) -> DataFrame:
     )
 
 
+SUCCESS_PARTIALS_SCHEMA = "batch_id bigint, province string, total bigint, success bigint"
+REVENUE_PARTIALS_SCHEMA = "batch_id bigint, hour string, paid_count bigint, money decimal(18,2)"
+QUARANTINE_SCHEMA = "partition_no int, msg_offset bigint, payload string, reason string"
+
+
 class PerBatchOutputs:
     """Folders of the per-batch job's tables."""
 
@@ -201,13 +212,15 @@ class PerBatchOutputs:
         self.quarantine = join_path(base, "quarantine")
 
     def success_ranking(self, spark: SparkSession) -> DataFrame:
-        return per_batch_success_ranking(tbl.read_epochs(spark, self.success).drop("epoch_id"))
+        partials = tbl.read_epochs(spark, self.success, SUCCESS_PARTIALS_SCHEMA)
+        return per_batch_success_ranking(partials.drop("epoch_id"))
 
     def hourly_revenue(self, spark: SparkSession) -> DataFrame:
-        return per_batch_hourly_revenue(tbl.read_epochs(spark, self.revenue).drop("epoch_id"))
+        partials = tbl.read_epochs(spark, self.revenue, REVENUE_PARTIALS_SCHEMA)
+        return per_batch_hourly_revenue(partials.drop("epoch_id"))
 
     def rejected(self, spark: SparkSession) -> DataFrame:
-        return tbl.read_epochs(spark, self.quarantine).drop("epoch_id")
+        return tbl.read_epochs(spark, self.quarantine, QUARANTINE_SCHEMA).drop("epoch_id")
 
 
 def per_batch_handler(
