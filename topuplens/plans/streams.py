@@ -226,7 +226,9 @@ def main() -> None:
     Settings come from the Spark configuration: ``spark.topuplens.kafkaServers``,
     ``spark.topuplens.topic`` (default ``topup-log``), ``spark.topuplens.provinceFile``,
     ``spark.topuplens.outputDir`` (per-batch tables and checkpoints, on shared
-    storage), ``spark.topuplens.redisHost`` and ``spark.topuplens.redisPort``.
+    storage), ``spark.topuplens.redisHost`` and ``spark.topuplens.redisPort``,
+    and optionally ``spark.topuplens.maxOffsetsPerTrigger`` and
+    ``spark.topuplens.minPartitions`` for the Kafka source.
     When ``spark.topuplens.commitsTable`` names saved consumer positions, a
     first start begins from them; later starts resume from the checkpoints.
     """
@@ -240,6 +242,8 @@ def main() -> None:
     conf = spark.conf
     servers = conf.get("spark.topuplens.kafkaServers")
     topic = conf.get("spark.topuplens.topic", "topup-log")
+    max_offsets = int(conf.get("spark.topuplens.maxOffsetsPerTrigger", "0")) or None
+    min_partitions = int(conf.get("spark.topuplens.minPartitions", "0")) or None
     starting = "earliest"
     commits = conf.get("spark.topuplens.commitsTable", None)
     if commits:
@@ -256,7 +260,14 @@ def main() -> None:
     )
     run_report_stream(
         spark,
-        lambda: read_kafka_topic(spark, servers, topic, starting_offsets=starting),
+        lambda: read_kafka_topic(
+            spark,
+            servers,
+            topic,
+            starting_offsets=starting,
+            max_offsets_per_trigger=max_offsets,
+            min_partitions=min_partitions,
+        ),
         dim,
         store,
         conf.get("spark.topuplens.outputDir"),

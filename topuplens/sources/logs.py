@@ -92,8 +92,15 @@ def read_kafka_topic(
     starting_offsets: str = "earliest",
     options: dict[str, str] | None = None,
     stream: bool = True,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The topic through Spark's Kafka connector (needs the connector on the classpath)."""
+    """The topic through Spark's Kafka connector (needs the connector on the classpath).
+
+    ``max_offsets_per_trigger`` bounds one micro-batch (a first start against a
+    long backlog otherwise reads all of it at once); ``min_partitions`` splits
+    large topic partitions into more tasks without a shuffle.
+    """
     reader = spark.readStream if stream else spark.read
     reader = (
         reader.format("kafka")
@@ -101,6 +108,10 @@ def read_kafka_topic(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if max_offsets_per_trigger and stream:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return topic_from_kafka(reader.load())
