@@ -73,6 +73,10 @@ def test_per_batch_success_ranking_by_arrival_hour(spark, topic, dim, scratch):
     )
     got = {tuple(r) for r in outputs.success_ranking(spark).collect()}
     assert got == fx_log.SUCCESS_PER_BATCH
+    one_slot = outputs.success_ranking(spark, batch_ids=[1])
+    assert {tuple(r) for r in one_slot.collect()} == {r for r in fx_log.SUCCESS_PER_BATCH if r[0] == 1}
+    plan = one_slot._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(slot_block" in plan
     rejected = {(r.msg_offset + 1, r.reason) for r in outputs.rejected(spark).collect()}
     assert rejected == fx_log.REJECTED
 

@@ -52,16 +52,39 @@ def latest_by_key(changelog: DataFrame, keys: list[str], values: list[str]) -> D
     )
 
 
-def replace_partition(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions of ``partition_col`` present in ``rows``."""
+def replace_partition(rows: DataFrame, path: str, partition_col: str | list[str]) -> None:
+    """Overwrite only the partitions (of one or more columns) present in ``rows``."""
+    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
 
+# Slots are stored in blocks of this many (a day of hourly slots), so a
+# backfill batch spanning a month writes about 30 folders, a live batch one.
+SLOTS_PER_BLOCK = 24
+
+
+def slot_block(batch_id) -> F.Column:
+    """The storage block of a slot number."""
+    col = F.col(batch_id) if isinstance(batch_id, str) else batch_id
+    return F.floor(col / F.lit(SLOTS_PER_BLOCK)).cast("bigint")
+
+
+def write_slot_epoch(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Store one stream batch's per-slot rows under ``epoch_id=<n>/slot_block=<b>``.
+
+    A replayed epoch overwrites its own folder, and a reader of some slots
+    reads only their blocks. Rows are aggregated partials (bounded by slots
+    times groups), so one task writes them, one file per block.
+    """
+    blocked = rows.withColumn("slot_block", slot_block("batch_id")).coalesce(1)
+    blocked.write.mode("overwrite").partitionBy("slot_block").parquet(join_path(path, f"epoch_id={int(epoch_id)}"))
+
+
 def append_jdbc(
     rows: DataFrame,
     url: str,

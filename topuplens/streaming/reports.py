@@ -36,7 +36,7 @@ from topuplens.operators import decode as dec
 from topuplens.operators import facts as fx
 from topuplens.operators import provinces as prov
 from topuplens.operators import reports as rep
-from topuplens.session import join_path
+from topuplens.session import join_path, path_exists
 from topuplens.sinks import kv
 from topuplens.sinks import tables as tbl
 from topuplens.streaming.topic import start_with_partitions, trigger_args
@@ -197,8 +197,13 @@ def per_batch_hourly_revenue(partials: DataFrame) -> DataFrame:
     )
 
 
-SUCCESS_PARTIALS_SCHEMA = "batch_id bigint, province string, total bigint, success bigint"
-REVENUE_PARTIALS_SCHEMA = "batch_id bigint, hour string, paid_count bigint, money decimal(18,2)"
+# Partials are partitioned by slot block and epoch, read back as numbers.
+SUCCESS_PARTIALS_SCHEMA = (
+    "batch_id bigint, province string, total bigint, success bigint, epoch_id bigint, slot_block bigint"
+)
+REVENUE_PARTIALS_SCHEMA = (
+    "batch_id bigint, hour string, paid_count bigint, money decimal(18,2), epoch_id bigint, slot_block bigint"
+)
 QUARANTINE_SCHEMA = "partition_no int, msg_offset bigint, payload string, reason string"
 
 
@@ -211,13 +216,25 @@ class PerBatchOutputs:
         self.revenue = join_path(base, "revenue_partials")
         self.quarantine = join_path(base, "quarantine")
 
-    def success_ranking(self, spark: SparkSession) -> DataFrame:
-        partials = tbl.read_epochs(spark, self.success, SUCCESS_PARTIALS_SCHEMA)
-        return per_batch_success_ranking(partials.drop("epoch_id"))
-
-    def hourly_revenue(self, spark: SparkSession) -> DataFrame:
-        partials = tbl.read_epochs(spark, self.revenue, REVENUE_PARTIALS_SCHEMA)
-        return per_batch_hourly_revenue(partials.drop("epoch_id"))
+    def _partials(self, spark: SparkSession, path: str, schema: str, batch_ids) -> DataFrame:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        partials = spark.read.schema(schema).parquet(path)
+        if batch_ids is not None:
+            ids = [int(b) for b in batch_ids]
+            blocks = sorted({b // tbl.SLOTS_PER_BLOCK for b in ids})
+            partials = partials.where(F.col("slot_block").isin(blocks) & F.col("batch_id").isin(ids))
+        return partials
+
+    def success_ranking(self, spark: SparkSession, batch_ids=None) -> DataFrame:
+        """The ranking of every batch, or of the given batches (reading only their folders)."""
+        partials = self._partials(spark, self.success, SUCCESS_PARTIALS_SCHEMA, batch_ids)
+        return per_batch_success_ranking(partials.drop("slot_block", "epoch_id"))
+
+    def hourly_revenue(self, spark: SparkSession, batch_ids=None) -> DataFrame:
+        """Hourly revenue of every batch, or of the given batches."""
+        partials = self._partials(spark, self.revenue, REVENUE_PARTIALS_SCHEMA, batch_ids)
+        return per_batch_hourly_revenue(partials.drop("slot_block", "epoch_id"))
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         return tbl.read_epochs(spark, self.quarantine, QUARANTINE_SCHEMA).drop("epoch_id")
@@ -254,9 +271,9 @@ def per_batch_handler(
             facts = facts.withColumn("batch_id", arrival_slot("broker_ts", slot_origin, slot_seconds))
             if "success" in reports:
                 named = prov.attach_province(facts, dimension)
-                tbl.write_epoch(success_partials(named), outputs.success, epoch_id, files=1)
+                tbl.write_slot_epoch(success_partials(named), outputs.success, epoch_id)
             if "revenue" in reports:
-                tbl.write_epoch(revenue_partials(facts), outputs.revenue, epoch_id, files=1)
+                tbl.write_slot_epoch(revenue_partials(facts), outputs.revenue, epoch_id)
         finally:
             decoded.unpersist()
         if on_written is not None:
