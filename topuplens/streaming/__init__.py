@@ -1,0 +1,2 @@
+"""Structured Streaming: topic sources and triggers (``topic``) and the
+stream versions of the reports (``reports``)."""
