@@ -7,10 +7,8 @@ again in plain SQL, independently of the Spark code: JSON object check,
 misspelt service key, first-reason rejects, strict 17/12/8-digit request
 times, plain-decimal fees rounded half-up, and exact code lookup.
 
-Percentages round the double's shortest decimal form here; the Spark code
-rounds the exact binary value. The two agree whenever a group has fewer than
-2,000 rows (checked for every pair of counts), which covers the small test
-scales.
+Percentages are rounded half-up from the double's exact binary value, as in
+the Spark code, with the same integer method written in SQL.
 """
 
 from __future__ import annotations
@@ -116,7 +114,22 @@ named_requests AS (
 
 
 def _rate(part: str, whole: str, digits: int) -> str:
-    return f"round(({part}::DOUBLE / {whole}::DOUBLE * 100)::VARCHAR::DECIMAL(38,20), {digits})::DOUBLE"
+    """``part / whole * 100`` as a double, rounded half-up from its exact binary value.
+
+    The double is split exactly into an integer mantissa ``m`` and a power of
+    two ``2**-s``; then ``floor(v * 10**d + 1/2) = (2 * m * 10**d + 2**s) >> (s + 1)``
+    in 128-bit integers.
+    """
+    v = f"({part}::DOUBLE / {whole}::DOUBLE * 100)"
+    e0 = f"(CASE WHEN {v} > 0 THEN floor(log2({v}))::INTEGER ELSE 0 END)"
+    e = f"(CASE WHEN pow(2, {e0}) > {v} THEN {e0} - 1 WHEN pow(2, {e0} + 1) <= {v} THEN {e0} + 1 ELSE {e0} END)"
+    s = f"(52 - {e})"
+    m = f"CAST({v} * pow(2, {s}) AS BIGINT)"
+    q = f"(({m}::HUGEINT * {2 * 10 ** digits} + (1::HUGEINT << {s})) >> ({s} + 1))"
+    return (
+        f"(CASE WHEN {v} = 0 THEN 0.0 WHEN {s} BETWEEN 0 AND 61 THEN {q}::DOUBLE / {10 ** digits} "
+        f"WHEN {s} > 61 THEN 0.0 ELSE round({v}, {digits}) END)"
+    )
 
 
 TOPIC_FACTS_CTE = "WITH" + _TOPIC + "," + _DIMENSION + "," + _FACTS
