@@ -6,6 +6,8 @@ import os
 
 import fixture_log as fx_log
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from topuplens.operators import counters as cnt
@@ -206,3 +208,30 @@ def test_empty_topic_gives_empty_results(spark, topic, dim, scratch):
     srep.run_to_end(srep.start_per_batch_query(read_topic_files(spark, source), handler, os.path.join(scratch, "c2")))
     assert outputs.success_ranking(spark).count() == 0 and outputs.hourly_revenue(spark).count() == 0
     assert kv.FolderHashStore(os.path.join(scratch, "store")).current(spark).count() == 0
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.sets(st.integers(1, len(fx_log.LOG_LINES) - 1), max_size=5))
+def test_any_batch_split_gives_the_batch_result(spark, dim, cuts):
+    import tempfile
+
+    scratch = tempfile.mkdtemp(prefix="topuplens-split-")
+    topic = fx_log.topic_frame(spark)
+    source = os.path.join(scratch, "topic")
+    bounds = [0, *sorted(cuts), len(fx_log.LOG_LINES)]
+    for start, end in zip(bounds, bounds[1:]):
+        part = topic.where((F.col("msg_offset") >= start) & (F.col("msg_offset") < end))
+        part.coalesce(1).write.mode("append").parquet(source)
+    messages = read_topic_files(spark, source, max_files_per_trigger=1)
+    out = os.path.join(scratch, "out")
+    running = srep.running_hourly_failures(srep.enrich(srep.stream_facts(messages), dim))
+    srep.run_to_end(srep.start_changelog_query(running, out, os.path.join(scratch, "c1")))
+    got = {tuple(r) for r in srep.current_totals(spark, out, srep.HOURLY_KEYS, srep.HOURLY_VALUES).collect()}
+    assert got == fx_log.HOURLY_PROVINCE_FAILURES
+    outputs = srep.PerBatchOutputs(os.path.join(scratch, "per_batch"))
+    handler = srep.per_batch_handler(dim, outputs, ORIGIN)
+    srep.run_to_end(
+        srep.start_per_batch_query(read_topic_files(spark, source, max_files_per_trigger=1), handler,
+                                   os.path.join(scratch, "c2"))
+    )
+    assert {tuple(r) for r in outputs.success_ranking(spark).collect()} == fx_log.SUCCESS_PER_BATCH
