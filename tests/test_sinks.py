@@ -21,6 +21,7 @@ from topuplens.sinks import text as txt
 
 def test_hash_store_writes_are_absolute(spark, scratch):
     store = kv.FolderHashStore(os.path.join(scratch, "store"))
+    # Made-up counters.
     rows = spark.createDataFrame(
         [("20170412", "total", "7"), ("2017041209", "北京", "2")], "hash_key string, field string, value string"
     )
@@ -170,6 +171,7 @@ def test_client_store_sends_every_field_once_per_write(spark, scratch):
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # Made-up counters, spread over three partitions.
     rows = spark.createDataFrame(
         [(f"2017041{d}", f, str(d * 10)) for d in range(3) for f in ("total", "money")],
         "hash_key string, field string, value string",

@@ -42,6 +42,7 @@ def test_log_files_decode_like_the_table(spark, scratch):
 
 def test_kafka_columns_map_to_topic_columns(spark):
     ts = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    # A made-up message as Spark's Kafka source would deliver it.
     kafka = spark.createDataFrame(
         [(None, bytearray(b'{"serviceName":"x"}'), "topup-log", 3, 42, ts)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
@@ -57,5 +58,6 @@ def test_kafka_columns_map_to_topic_columns(spark):
 
 
 def test_starting_offsets_from_positions(spark):
+    # Made-up saved positions.
     positions = spark.createDataFrame([(0, 788), (5, 12)], "partition_no int, next_offset bigint")
     assert json.loads(starting_offsets_json(positions, "topup-log")) == {"topup-log": {"0": 788, "5": 12}}
