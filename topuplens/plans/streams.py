@@ -21,7 +21,7 @@ from topuplens.session import join_path, make_dirs, run_folder, table_path
 from topuplens.sinks import kv
 from topuplens.sources.logs import read_table
 from topuplens.streaming import reports as srep
-from topuplens.streaming.topic import read_topic_files
+from topuplens.streaming.topic import read_topic_files, spread_replay
 
 # Per-batch reports number their batches in whole hours of broker time from
 # the start of the feed.
@@ -29,7 +29,8 @@ FEED_START = "2026-04-01T00:00:00Z"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_files(spark, table_path(tables_dir, "topup_topic"))
+    path = table_path(tables_dir, "topup_topic")
+    return spread_replay(spark, read_topic_files(spark, path), path, ["partition_no", "msg_offset"])
 
 
 def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
