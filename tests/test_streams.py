@@ -235,3 +235,23 @@ def test_any_batch_split_gives_the_batch_result(spark, dim, cuts):
                                    os.path.join(scratch, "c2"))
     )
     assert {tuple(r) for r in outputs.success_ranking(spark).collect()} == fx_log.SUCCESS_PER_BATCH
+
+
+def test_snapshot_keeps_current_totals_and_prunes_old_batches(spark, topic, scratch):
+    from topuplens.sinks import tables as tbl
+
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+
+    def run():
+        facts = srep.stream_facts(read_topic_files(spark, source))
+        srep.run_to_end(srep.start_changelog_query(srep.running_daily_overview(facts), out, ckpt))
+
+    _land(topic, source, first=True)
+    run()
+    assert tbl.snapshot_changelog(spark, out, srep.DAILY_KEYS, srep.DAILY_VALUES) == 0
+    _land(topic, source, first=False)
+    run()
+    current = srep.current_totals(spark, out, srep.DAILY_KEYS, srep.DAILY_VALUES)
+    assert {tuple(r) for r in current.collect()} == fx_log.DAILY_OVERVIEW
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(epoch_id" in plan

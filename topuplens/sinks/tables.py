@@ -52,6 +52,46 @@ def latest_by_key(changelog: DataFrame, keys: list[str], values: list[str]) -> D
     )
 
 
+SNAPSHOT_FOLDER = "_snapshot"
+
+
+def snapshot_changelog(
+    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: StructType | str | None = None
+) -> int | None:
+    """Write the current value of every key, as of the latest batch, to a snapshot.
+
+    The snapshot sits in ``<path>/_snapshot/epoch_id=<n>`` (hidden from plain
+    reads of the changelog). ``read_current`` then reads the newest snapshot
+    plus only the batches after it, so the read cost stops growing with the
+    number of batches. Older batch folders are left in place for the table's
+    own retention. Returns the snapshot's batch, or None when there is none.
+    """
+    changelog = read_epochs(spark, path, schema)
+    latest = changelog.agg(F.max("epoch_id")).first()[0]
+    if latest is None:
+        return None
+    current = read_current(spark, path, keys, values, schema)
+    current.coalesce(1).write.mode("overwrite").parquet(
+        join_path(path, SNAPSHOT_FOLDER, f"epoch_id={int(latest)}")
+    )
+    return int(latest)
+
+
+def read_current(
+    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: StructType | str | None = None
+) -> DataFrame:
+    """The latest value of each key: the newest snapshot, updated by later batches."""
+    changelog = read_epochs(spark, path, schema)
+    snapshots_path = join_path(path, SNAPSHOT_FOLDER)
+    if not path_exists(spark, snapshots_path):
+        return latest_by_key(changelog, keys, values)
+    snapshots = spark.read.parquet(snapshots_path)
+    newest = snapshots.agg(F.max("epoch_id")).first()[0]
+    base = snapshots.where(F.col("epoch_id") == newest).select(*keys, *values, "epoch_id")
+    newer = changelog.where(F.col("epoch_id") > newest).select(*keys, *values, "epoch_id")
+    return latest_by_key(base.unionByName(newer), keys, values)
+
+
 def replace_partition(rows: DataFrame, path: str, partition_col: str | list[str]) -> None:
     """Overwrite only the partitions (of one or more columns) present in ``rows``."""
     cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)

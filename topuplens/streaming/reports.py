@@ -119,7 +119,7 @@ def current_totals(
     ``schema`` (the aggregate's schema) lets a changelog with no batch yet
     read as empty.
     """
-    return tbl.latest_by_key(tbl.read_epochs(spark, output_path, schema), keys, values)
+    return tbl.read_current(spark, output_path, keys, values, schema)
 
 
 def start_counter_query(
