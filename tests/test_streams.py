@@ -255,3 +255,18 @@ def test_snapshot_keeps_current_totals_and_prunes_old_batches(spark, topic, scra
     assert {tuple(r) for r in current.collect()} == fx_log.DAILY_OVERVIEW
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(epoch_id" in plan
+
+
+def test_changelog_query_snapshots_on_schedule(spark, topic, scratch):
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    for start in range(0, len(fx_log.LOG_LINES), 5):
+        part = topic.where((F.col("msg_offset") >= start) & (F.col("msg_offset") < start + 5))
+        part.coalesce(1).write.mode("append").parquet(source)
+    facts = srep.stream_facts(read_topic_files(spark, source, max_files_per_trigger=1))
+    query = srep.start_changelog_query(
+        srep.running_daily_overview(facts), out, ckpt, keys=srep.DAILY_KEYS, snapshot_every=2
+    )
+    srep.run_to_end(query)
+    assert os.path.isdir(os.path.join(out, "_snapshot", "epoch_id=2"))
+    current = srep.current_totals(spark, out, srep.DAILY_KEYS, srep.DAILY_VALUES)
+    assert {tuple(r) for r in current.collect()} == fx_log.DAILY_OVERVIEW

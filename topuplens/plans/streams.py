@@ -42,7 +42,7 @@ def _run_changelog(
 ) -> DataFrame:
     base = run_folder(spark, purpose)
     out = join_path(base, "totals")
-    srep.run_to_end(srep.start_changelog_query(aggregated, out, join_path(base, "checkpoint")))
+    srep.run_to_end(srep.start_changelog_query(aggregated, out, join_path(base, "checkpoint"), keys=keys))
     return srep.current_totals(spark, out, keys, values, aggregated.schema)
 
 

@@ -116,6 +116,7 @@ class FolderHashStore:
         """The store's contents: one ``(hash_key, field, value)`` per field (empty before any write)."""
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], "hash_key string, field string, value string")
+        spark.catalog.refreshByPath(self.path)
         writes = spark.read.schema(_WRITES_SCHEMA).json(self.path)
         return writes.groupBy("hash_key", "field").agg(
             F.max_by("value", "written_us").alias("value")

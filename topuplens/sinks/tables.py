@@ -41,6 +41,8 @@ def read_epochs(spark: SparkSession, path: str, schema: StructType | str | None
     if schema is not None and not path_exists(spark, path):
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("epoch_id", F.lit(None).cast("int"))
+    # Batches land while the table is read; never use a cached listing.
+    spark.catalog.refreshByPath(path)
     return spark.read.parquet(path)
 
 
@@ -56,37 +58,53 @@ SNAPSHOT_FOLDER = "_snapshot"
 
 
 def snapshot_changelog(
-    spark: SparkSession, path: str, keys: list[str], values: list[str], schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    values: list[str],
+    schema: StructType | str | None = None,
+    as_of: int | None = None,
 ) -> int | None:
-    """Write the current value of every key, as of the latest batch, to a snapshot.
+    """Write the current value of every key, as of batch ``as_of``, to a snapshot.
 
     The snapshot sits in ``<path>/_snapshot/epoch_id=<n>`` (hidden from plain
     reads of the changelog). ``read_current`` then reads the newest snapshot
     plus only the batches after it, so the read cost stops growing with the
     number of batches. Older batch folders are left in place for the table's
-    own retention. Returns the snapshot's batch, or None when there is none.
+    own retention. ``as_of`` defaults to the latest batch; returns the
+    snapshot's batch, or None when there is no batch yet.
     """
-    changelog = read_epochs(spark, path, schema)
-    latest = changelog.agg(F.max("epoch_id")).first()[0]
-    if latest is None:
-        return None
-    current = read_current(spark, path, keys, values, schema)
-    current.coalesce(1).write.mode("overwrite").parquet(
-        join_path(path, SNAPSHOT_FOLDER, f"epoch_id={int(latest)}")
-    )
-    return int(latest)
+    if as_of is None:
+        as_of = read_epochs(spark, path, schema).agg(F.max("epoch_id")).first()[0]
+        if as_of is None:
+            return None
+    current = _current(spark, path, keys, values, schema, as_of)
+    current.coalesce(1).write.mode("overwrite").parquet(join_path(path, SNAPSHOT_FOLDER, f"epoch_id={int(as_of)}"))
+    return int(as_of)
 
 
 def read_current(
     spark: SparkSession, path: str, keys: list[str], values: list[str], schema: StructType | str | None = None
 ) -> DataFrame:
     """The latest value of each key: the newest snapshot, updated by later batches."""
+    return _current(spark, path, keys, values, schema, None)
+
+
+def _current(spark, path, keys, values, schema, as_of):
     changelog = read_epochs(spark, path, schema)
+    if as_of is not None:
+        changelog = changelog.where(F.col("epoch_id") <= as_of)
     snapshots_path = join_path(path, SNAPSHOT_FOLDER)
-    if not path_exists(spark, snapshots_path):
+    newest = None
+    if path_exists(spark, snapshots_path):
+        spark.catalog.refreshByPath(snapshots_path)
+        snapshots = spark.read.parquet(snapshots_path)
+        if as_of is not None:
+            # Never read the snapshot that is about to be rewritten.
+            snapshots = snapshots.where(F.col("epoch_id") < as_of)
+        newest = snapshots.agg(F.max("epoch_id")).first()[0]
+    if newest is None:
         return latest_by_key(changelog, keys, values)
-    snapshots = spark.read.parquet(snapshots_path)
-    newest = snapshots.agg(F.max("epoch_id")).first()[0]
     base = snapshots.where(F.col("epoch_id") == newest).select(*keys, *values, "epoch_id")
     newer = changelog.where(F.col("epoch_id") > newest).select(*keys, *values, "epoch_id")
     return latest_by_key(base.unionByName(newer), keys, values)

@@ -87,18 +87,32 @@ def running_hourly_failures(named_facts: DataFrame) -> DataFrame:
     return rep.hourly_province_failures(named_facts)
 
 
+# Running-total changelogs write a snapshot every this many batches, so reads
+# never scan more than this many batch folders after the newest snapshot.
+SNAPSHOT_EVERY = 1000
+
+
 def start_changelog_query(
     aggregated: DataFrame,
     output_path: str,
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    keys: list[str] | None = None,
+    snapshot_every: int | None = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Write the groups each batch updates to an epoch-keyed changelog table."""
+    """Write the groups each batch updates to an epoch-keyed changelog table.
+
+    With ``keys`` (the grouping columns), every ``snapshot_every`` batches the
+    current values are also written as a snapshot (see ``snapshot_changelog``).
+    """
+    values = [c for c in aggregated.columns if c not in (keys or [])]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         # One row per day (or hour and province) updated in this batch.
         tbl.write_epoch(batch, output_path, epoch_id, files=1)
+        if keys and snapshot_every and epoch_id > 0 and epoch_id % snapshot_every == 0:
+            tbl.snapshot_changelog(batch.sparkSession, output_path, keys, values, batch.schema, as_of=epoch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -219,6 +233,7 @@ class PerBatchOutputs:
     def _partials(self, spark: SparkSession, path: str, schema: str, batch_ids) -> DataFrame:
         if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
+        spark.catalog.refreshByPath(path)
         partials = spark.read.schema(schema).parquet(path)
         if batch_ids is not None:
             ids = [int(b) for b in batch_ids]
