@@ -183,3 +183,18 @@ def test_client_store_sends_every_field_once_per_write(spark, scratch):
         with open(os.path.join(scratch, name), encoding="utf-8") as handle:
             sent.extend(tuple(json.loads(line)) for line in handle)
     assert sorted(sent) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_city_day_job_reads_landed_text_files(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "node00.jsonl"), "w", encoding="utf-8") as out:
+        out.write("\n".join(fx_log.LOG_LINES) + "\n")
+    table = os.path.join(scratch, "FailTopN")
+    quarantine = os.path.join(scratch, "quarantine")
+    ranking = cd.run_city_day_job(spark, [landing, "20170412"], fx_log.province_frame(spark), table, quarantine)
+    assert [tuple(r) for r in ranking.orderBy("rank").collect()] == fx_log.FAILURE_RANKING_20170412
+    stored = {tuple(r) for r in cd.read_failure_table(spark, table).collect()}
+    assert stored == {("20170412", p, f, rate) for _, _, p, f, rate in fx_log.FAILURE_RANKING_20170412}
+    reasons = sorted(r.reason for r in cd.read_quarantine(spark, quarantine).collect())
+    assert reasons == sorted(reason for _, reason in fx_log.REJECTED)
