@@ -198,3 +198,16 @@ def test_city_day_job_reads_landed_text_files(spark, scratch):
     assert stored == {("20170412", p, f, rate) for _, _, p, f, rate in fx_log.FAILURE_RANKING_20170412}
     reasons = sorted(r.reason for r in cd.read_quarantine(spark, quarantine).collect())
     assert reasons == sorted(reason for _, reason in fx_log.REJECTED)
+
+
+def test_hash_store_compacts_to_a_new_folder(spark, scratch):
+    store = kv.FolderHashStore(os.path.join(scratch, "store"))
+    schema = "hash_key string, field string, value string"
+    # Made-up counters, written three times with changing values.
+    for value in ("1", "2", "3"):
+        kv.write_hashes(spark.createDataFrame([("20170412", "total", value)], schema), store)
+    compacted = store.compact_to(spark, os.path.join(scratch, "compacted"))
+    assert [tuple(r) for r in compacted.current(spark).collect()] == [("20170412", "total", "3")]
+    raw = spark.read.json(os.path.join(scratch, "compacted"))
+    assert raw.count() == 1
+    assert store.current(spark).count() == 1

@@ -121,3 +121,13 @@ class FolderHashStore:
         return writes.groupBy("hash_key", "field").agg(
             F.max_by("value", "written_us").alias("value")
         )
+
+    def compact_to(self, spark: SparkSession, path: str) -> FolderHashStore:
+        """Copy the current contents, one write per field, into a new store at ``path``.
+
+        Every write stays in this store's folder (it only ever grows); switch
+        writers and readers to the returned store to read one row per field.
+        """
+        compacted = FolderHashStore(path)
+        compacted.write(self.current(spark))
+        return compacted
