@@ -270,3 +270,23 @@ def test_changelog_query_snapshots_on_schedule(spark, topic, scratch):
     assert os.path.isdir(os.path.join(out, "_snapshot", "epoch_id=2"))
     current = srep.current_totals(spark, out, srep.DAILY_KEYS, srep.DAILY_VALUES)
     assert {tuple(r) for r in current.collect()} == fx_log.DAILY_OVERVIEW
+
+
+def test_stream_state_width_is_set_at_start(spark, topic, scratch):
+    from topuplens.streaming.topic import stream_partitions
+
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    topic.coalesce(1).write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        facts = srep.stream_facts(read_topic_files(spark, source))
+        query = srep.start_changelog_query(srep.running_daily_overview(facts), out, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+        srep.run_to_end(query)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    progress = [p for p in query.recentProgress if p.get("stateOperators")]
+    operator = progress[-1]["stateOperators"][0]
+    width = operator.get("numShufflePartitions", operator.get("numStateStoreInstances"))
+    assert width == stream_partitions(spark)
