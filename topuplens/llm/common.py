@@ -29,6 +29,15 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(SHARES)) < int(SHARES * size / total))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, size: int) -> DataFrame:
+    """Text and label of about ``size`` labelled documents; rows with a null text or label are left out.
+
+    The sample is drawn from the labels, so only the chosen keys, a bounded number, are sent to the documents.
+    """
+    chosen = bounded_sample(labels.where(F.col(label).isNotNull()).select(key, label), key, size)
+    return docs.select(key, text).join(F.broadcast(chosen), key).where(F.col(text).isNotNull()).select(text, label)
+
+
 def with_fields(docs: DataFrame, value: Column, names: list[str]) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names (in any case)."""
     taken = {name.lower() for name in names}
@@ -71,3 +80,36 @@ def span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -60.0, 60.0)))
+
+
+BITMAP_BITS = 32_768  # of one row of Spark's bitmap aggregate
+MOST_BITMAPS = 8_192  # 4 KB each, so what is sent to the tasks stays under 32 MB
+
+
+def may_be_among(rows: DataFrame, key: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` by a small bitmap of hashed keys: those that may be among ``members``, and those that surely aren't.
+
+    ``members`` has the column ``key`` too. The first part holds all that are, and a few others, so a join after it
+    moves few rows. The bitmap has at least 16 bits for each member, up to a fixed size; beyond that the first part
+    grows, and the results stay right.
+    """
+    wanted = 16 * members.count() / BITMAP_BITS
+    maps = next(n for n in (1 << i for i in range(14)) if n >= wanted or n == MOST_BITMAPS)
+
+    def place(column: Column) -> tuple[Column, Column]:
+        h = F.pmod(F.xxhash64(column.cast("string")), F.lit(maps * BITMAP_BITS))
+        return F.floor(h / BITMAP_BITS).alias("map_no"), (h % BITMAP_BITS).alias("bit_no")
+
+    marks = members.select(*place(F.col(key))).groupBy("map_no").agg(F.bitmap_construct_agg("bit_no").alias("marks"))
+    own_map, own_bit = place(F.col(f"`{key}`"))
+    placed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), own_map, own_bit)
+    met = placed.join(F.broadcast(marks), "map_no", "left")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit_no") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (F.col("bit_no") % 8).cast("int")) == 1, F.lit(False))
+    return met.where(found).select("row.*"), met.where(~found).select("row.*")
+
+
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose key is not in ``dropped``; only rows that may be in it are moved for the comparison."""
+    maybe, others = may_be_among(rows, key, dropped)
+    return maybe.join(dropped.select(key), key, "left_anti").select(rows.columns).union(others)

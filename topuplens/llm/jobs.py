@@ -83,10 +83,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_copies(*split_at_median(read(spark, tables_dir, "documents")))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Documents with labels, without the fifth that is held out."""
-    labels = read(spark, tables_dir, "labels").select("doc_id", label).where(crc_bucket("doc_id", 5) != 0)
-    return read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels without the fifth of the documents that is held out."""
+    return read(spark, tables_dir, "labels").where(crc_bucket("doc_id", 5) != 0)
 
 
 def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
@@ -96,14 +95,16 @@ def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
-    model = fit_quality_model(_labelled(spark, tables_dir, "quality"))
-    return _scored(read(spark, tables_dir, "documents"), quality_score(model), 0.3)
+    docs = read(spark, tables_dir, "documents")
+    model = fit_quality_model(docs, _training_labels(spark, tables_dir))
+    return _scored(docs, quality_score(model), 0.3)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document."""
-    model = fit_toxicity_model(_labelled(spark, tables_dir, "toxic"))
-    return _scored(read(spark, tables_dir, "documents"), toxicity_score(model), 0.5)
+    docs = read(spark, tables_dir, "documents")
+    model = fit_toxicity_model(docs, _training_labels(spark, tables_dir))
+    return _scored(docs, toxicity_score(model), 0.5)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.llm.common import bounded_sample, byte_view, logistic, row_groups
+from topuplens.llm.common import byte_view, labelled_texts, logistic, row_groups
 
 PASSAGE_BYTES = 600
 GROUP_BYTES = 1 << 21
@@ -79,6 +79,17 @@ def encode_passages(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     return x, first
 
 
+def encode_texts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages of many texts, encoded a few megabytes at a time."""
+    features, first = [np.zeros((0, FEATURES), np.float32)], [np.zeros(1, np.int64)]
+    for a, b in row_groups(bounds, GROUP_BYTES):
+        own = bounds[a : b + 1]
+        x, starts = encode_passages(data[own[0] : own[-1]], own - own[0])
+        features.append(x)
+        first.append(starts[1:] + first[-1][-1])
+    return np.concatenate(features), np.concatenate(first)
+
+
 def _forward(x: np.ndarray, first: np.ndarray, p: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Encode passages, weigh them within each text and classify the weighted sum."""
     starts, parts = first[:-1], np.diff(first)
@@ -107,15 +118,14 @@ def _gradients(x: np.ndarray, first: np.ndarray, error: np.ndarray, p: dict[str,
 
 
 def fit_quality_model(
-    labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
     sample_size: int = 5000, width: int = 24, epochs: int = 40,
 ) -> QualityModel:
-    """Learn from about ``sample_size`` labelled texts (label 0 or 1; rows with a null text or label are left out).
+    """Learn from about ``sample_size`` texts of ``docs`` that ``labels`` marks 0 or 1; nulls are left out.
 
     Without any labelled row, every text scores 0.5.
     """
-    rows = bounded_sample(labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()), key, sample_size)
-    table = rows.select(text, label).toArrow()
+    table = labelled_texts(docs, labels, key, text, label, sample_size).toArrow()
     rng = np.random.default_rng(11)
     shapes = {"encode": (FEATURES, width), "encode_b": (width,), "look": (width, 12), "gate": (width, 12), "weigh": (12,), "answer": (width,), "answer_b": (1,)}
     p = {k: rng.normal(0, 0.3 / np.sqrt(s[0]), s) if k != "answer_b" else np.zeros(s) for k, s in shapes.items()}
@@ -123,7 +133,7 @@ def fit_quality_model(
         p["answer"] = np.zeros(width)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), p)
     y = np.array(table[label].to_pylist(), float)
-    x, first = encode_passages(*byte_view(table[text]))
+    x, first = encode_texts(*byte_view(table[text]))
     mean, scale = x.mean(axis=0), x.std(axis=0) + 0.02
     x = (x - mean) / scale
     moment, second, step = {k: np.zeros(s) for k, s in shapes.items()}, {k: np.zeros(s) for k, s in shapes.items()}, 0

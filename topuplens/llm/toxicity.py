@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.llm.common import bounded_sample, logistic
+from topuplens.llm.common import labelled_texts, logistic
 
 #: Letters of other scripts that look like the Latin letter at the same place of the second string.
 LOOKALIKES = ("авекмнорстухіѕјԁԛԝһαβεηικνορτυχωı", "abekmhopctyxisjdqwhabenikvoptuxwi")
@@ -70,11 +70,12 @@ class ToxicityModel:
     offset: float
 
 
-def _choose_entries(toxic: list[set[str]], clean: list[set[str]], least: int, odds: float) -> dict[str, float]:
+def _choose_entries(toxic: list[str], clean: list[str], least: int, odds: float) -> dict[str, float]:
     """Whole words, and word beginnings shared by several words, that are far likelier in toxic texts."""
     counts = [Counter(), Counter()]
     for side, texts in enumerate((toxic, clean)):
-        for words in texts:
+        for text in texts:
+            words = set(text.split())
             found = {f" {w} " for w in words}
             for w in words:
                 found.update(f" {w[:n]}" for n in range(4, min(len(w), 10) + 1))
@@ -144,22 +145,21 @@ def _fit_scaling(density: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
     sample_size: int = 4000, least: int = 5, share: float = 0.01, odds: float = 3.0,
 ) -> ToxicityModel:
-    """Learn from about ``sample_size`` texts of each label (0 and 1); rows with a null text or label are left out.
+    """Learn from about ``sample_size`` texts of ``docs`` for each label (0 and 1) in ``labels``; nulls are left out.
 
     Equal texts count once. An entry needs a log-odds of ``odds`` and at least ``least`` toxic texts that are also at
     least this ``share`` of them. Without toxic texts, everything scores 0.01.
     """
-    known = labelled.where(F.col(text).isNotNull())
     toxic, clean = (
-        sorted({fold(t) for t in bounded_sample(known.where(F.col(label) == side), key, sample_size).select(text).toArrow()[text].to_pylist()})
+        sorted({fold(t) for t in labelled_texts(docs, labels.where(F.col(label) == side), key, text, label, sample_size).toArrow()[text].to_pylist()})
         for side in (1, 0)
     )
     if not toxic:
         return ToxicityModel({}, set(), 0.0, -4.6)
-    lexicon = _choose_entries([set(t.split()) for t in toxic], [set(t.split()) for t in clean], max(least, math.ceil(share * len(toxic))), odds)
+    lexicon = _choose_entries(toxic, clean, max(least, math.ceil(share * len(toxic))), odds)
     model = ToxicityModel(lexicon, set(), 1.0, 0.0)
     matcher, seen = Matcher(model), [Counter(), Counter()]
     for side, texts in enumerate((toxic, clean)):
