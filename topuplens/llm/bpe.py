@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -68,6 +69,7 @@ class Tokenizer:
             self.made.setdefault(vocabulary[a + b], r)
         self.fits: dict[tuple[int, int], bool] = {}
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     @staticmethod
@@ -124,23 +126,35 @@ class Tokenizer:
             at -= sizes[at]
         return ids[::-1]
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Ids, as 32-bit integers, of a stretch without blanks."""
-        ids: list[int] = []
-        for piece in self.marks.split(chunk) if self.marks else [chunk]:
-            if piece in self.special:
-                ids.append(self.special[piece])
-                continue
-            # The tokenizer lowers letter by letter, so a sigma is never a final one.
-            low = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            for word in SPLIT.findall(low):
-                ids.extend(self.encode_word(word))
-        out = np.array(ids, np.int32).tobytes()
-        if len(chunk) <= 64:
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        """Remember a word's ids; when the cache is full, the words not met since the last time are forgotten."""
+        if len(word) <= 64:
             if len(self.cache) >= CACHED_WORDS:
+                self.older = self.cache.copy()
                 self.cache.clear()
-            self.cache[chunk] = out
-        return out
+            self.cache[word] = ids
+        return ids
+
+    def _word_ids(self, word: str) -> bytes:
+        ids = self.cache.get(word)
+        if ids is None:
+            ids = self._keep(word, self.older.get(word) or array("i", self.encode_word(word)).tobytes())
+        return ids
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """Ids, as 32-bit integers, of a stretch without blanks."""
+        known = self.older.get(chunk)
+        if known is None:
+            found = []
+            for piece in self.marks.split(chunk) if self.marks and self.marks.search(chunk) else [chunk]:
+                if piece in self.special:
+                    found.append(array("i", [self.special[piece]]).tobytes())
+                    continue
+                # The tokenizer lowers letter by letter, so a sigma is never a final one.
+                low = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+                found.extend(map(self._word_ids, SPLIT.findall(low)))
+            known = b"".join(found)
+        return self._keep(chunk, known)
 
     def encode(self, text: str) -> bytes:
         """Ids, as 32-bit integers, of a whole text."""
