@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from topuplens.llm import jobs
 from topuplens.llm.bpe import tokenize
+from topuplens.llm.common import without
 from topuplens.llm.exact_copies import find_copies, split_at_median
 from topuplens.llm.language import UNKNOWN, fit_language_model, identify_language
 from topuplens.llm.mixing import fit_domains
@@ -24,16 +25,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
+def _without_marked(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The documents that ``marked`` keeps; its verdicts are stored first, since they are read twice."""
+    folder = run_folder(docs.sparkSession, "dropped")
+    marked.where("not kept").select("doc_id").write.parquet(folder)
+    return without(docs, "doc_id", docs.sparkSession.read.parquet(folder))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest doc_id."""
-    dropped = find_copies(*split_at_median(docs)).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without_marked(docs, find_copies(*split_at_median(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without_marked(docs, near_duplicates(docs))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.llm.common import may_be_among
 from topuplens.session import run_folder
 
 DIGESTS_PER_FILTER = 100_000
@@ -125,10 +126,12 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     parts = math.ceil(counted.count() / DIGESTS_PER_FILTER) or 1
     suspects = screen(fresh, snapshot_filters(stored, parts), parts)
     in_both = suspects.join(stored, "digest", "left_semi").select("digest")
-    repeated = in_both.unionByName(counted.where("n > 1").select("digest")).distinct()
+    in_both.unionByName(counted.where("n > 1").select("digest")).distinct().write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
 
     # Byte check: equal texts are merged where they lie, so a text with many copies is sent a few times only.
-    same = texts.join(repeated, "digest", "left_semi").groupBy("digest", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    suspected = may_be_among(texts, "digest", repeated)[0]
+    same = suspected.join(repeated, "digest", "left_semi").groupBy("digest", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = same.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count("*").alias("texts"))
     groups = groups.withColumn("texts", F.when(F.col("texts") > 1, F.raise_error(F.lit("different texts share a SHA-256 digest"))).otherwise(1))
     named = rows.join(groups.where("texts = 1"), "digest", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.llm import shingles as sh
-from topuplens.llm.common import byte_view
+from topuplens.llm.common import byte_view, may_be_among
 from topuplens.llm.components import connected_components
 from topuplens.session import run_folder
 
@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     members.select("group", "id", "leader", "blocks").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("payload"))
-    texts.join(members.select("id"), "id", "left_semi").write.parquet(f"{folder}/texts")
+    may_be_among(texts, "id", members)[0].join(members.select("id"), "id", "left_semi").write.parquet(f"{folder}/texts")
     similar = connected_components(link_groups(members, spark.read.parquet(f"{folder}/texts"), _join_similar, percent, f"{folder}/similar"))
 
     named = rows.join(similar.select(F.col("id").alias("first"), "component"), "first", "left")
