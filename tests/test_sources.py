@@ -60,4 +60,6 @@ def test_kafka_columns_map_to_topic_columns(spark):
 def test_starting_offsets_from_positions(spark):
     # Made-up saved positions.
     positions = spark.createDataFrame([(0, 788), (5, 12)], "partition_no int, next_offset bigint")
-    assert json.loads(starting_offsets_json(positions, "topup-log")) == {"topup-log": {"0": 788, "5": 12}}
+    assert json.loads(starting_offsets_json(positions, "topup-log", 7)) == {
+        "topup-log": {"0": 788, "1": -2, "2": -2, "3": -2, "4": -2, "5": 12, "6": -2}
+    }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(18,2)"
 
 # A plain decimal number: optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

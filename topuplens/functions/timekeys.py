@@ -27,7 +27,7 @@ def instant_from_digits(text: Column | str) -> Column:
     s = _col(text)
     rebuilt = F.concat(F.substring(s, 1, 14), F.lit("."), F.substring(s, 15, 3), F.lit("Z"))
     return F.when(
-        s.rlike(r"^[0-9]{17}$"),
+        s.rlike(r"^[0-9]{17}\z"),
         F.try_to_timestamp(rebuilt, F.lit("yyyyMMddHHmmss.SSSX")),
     )
 
@@ -41,7 +41,7 @@ def instant_from_prefix(text: Column | str, digits: int) -> Column:
     s = _col(text)
     prefix = F.substring(s, 1, digits)
     padded = F.rpad(prefix, INSTANT_DIGITS, "0")
-    return F.when(prefix.rlike(f"^[0-9]{{{digits}}}$"), instant_from_digits(padded))
+    return F.when(prefix.rlike(rf"^[0-9]{{{digits}}}\z"), instant_from_digits(padded))
 
 
 def day_key(request_id: Column | str) -> Column:

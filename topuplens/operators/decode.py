@@ -20,7 +20,7 @@ Each line gets exactly one outcome:
   digits forming a valid time).
 
 The JSON text is parsed once per line: the parse runs inside a generator
-(``inline(array(from_json(...)))``), which Catalyst does not inline into
+(``explode(array(from_json(...)))``), which Catalyst does not inline into
 the later filters and projections.
 """
 
@@ -77,11 +77,12 @@ REJECT_REASONS = [
     BAD_NOTIFY_TIME,
 ]
 
-_CORRUPT = "_corrupt_record"
+LOG_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in LOG_KEYS])
 
-LOG_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType(), True) for k in LOG_KEYS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
+# A log key with a bare JSON number, whose digits the JSON reader would
+# rewrite. After a backslash, the key stands inside another text.
+BARE_NUMBER = (
+    r'(?<!\\)"(' + "|".join(LOG_KEYS) + r')"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 )
 
 # Digits of the request id that must form a valid time, per record kind.
@@ -120,27 +121,19 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
     filters on ``kind`` or ``reason`` are not pushed below them and every
     expression runs once per line.
     """
-    parsed = df.select(
-        "*",
-        F.inline(
-            F.array(
-                F.from_json(
-                    F.col(text_col),
-                    LOG_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-                )
-            )
-        ),
-    )
+    quoted = F.regexp_replace(F.col(text_col), BARE_NUMBER, r'"$1":"$2"')
+    records = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(LOG_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = df.select("*", F.explode(F.array(records)).alias("_records"))
+    record = F.get("_records", F.lit(0))
     text = F.trim(F.col(text_col), F.lit(JSON_WHITESPACE))
-    service = F.coalesce(F.col(SERVICE_KEY), F.col(SERVICE_KEY_ALT))
+    service = F.coalesce(record[SERVICE_KEY], record[SERVICE_KEY_ALT])
     lowered = F.lower(service)
     kind = F.when(lowered == NOTIFICATION_SERVICE.lower(), F.lit(NOTIFICATION)).when(
         lowered == REQUEST_SERVICE.lower(), F.lit(REQUEST)
     )
     is_object = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
-    malformed = F.col(_CORRUPT).isNotNull() | ~is_object
-    result = F.col(RESULT_KEY)
+    malformed = ~(F.coalesce((F.size("_records") == 1) & record.isNotNull(), F.lit(False)) & is_object)
+    result = record[RESULT_KEY]
     is_success = F.coalesce(result == F.lit(SUCCESS_CODE), F.lit(False))
 
     stage = parsed.select(
@@ -148,10 +141,10 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
         service.alias("service"),
         F.when(~malformed, kind).alias("kind"),
         result.alias("result_code"),
-        F.col(FEE_KEY).alias("charge_fee"),
-        F.col(REQUEST_ID_KEY).alias("request_id"),
-        F.col(NOTIFY_TIME_KEY).alias("notify_time"),
-        F.col(PROVINCE_KEY).alias("province_code"),
+        record[FEE_KEY].alias("charge_fee"),
+        record[REQUEST_ID_KEY].alias("request_id"),
+        record[NOTIFY_TIME_KEY].alias("notify_time"),
+        record[PROVINCE_KEY].alias("province_code"),
         is_success.alias("is_success"),
         malformed.alias("_malformed"),
     )

@@ -109,8 +109,4 @@ def unknown_province_codes(facts: DataFrame, dimension: DataFrame, code_col: str
         F.count(F.lit(1)).alias("records")
     )
     dim = sized_broadcast(dimension.select(F.col("province_code").alias("_dim_code")), MAX_BROADCAST_CODES)
-    return per_code.join(
-        dim,
-        (F.col("province_code") == F.col("_dim_code")) & (F.col("province_code") != F.lit("")),
-        "left_anti",
-    )
+    return per_code.join(dim, F.col("province_code") == F.col("_dim_code"), "left_anti")

@@ -31,7 +31,7 @@ from topuplens.operators import reports as rep
 from topuplens.plans.outputs import fail_top_rows
 from topuplens.session import join_path, run_folder
 from topuplens.sinks import tables as tbl
-from topuplens.sources.logs import read_log_files, spread
+from topuplens.sources.logs import read_log_files
 
 FAIL_TABLE_COLUMNS = ["time", "city", "failnumber", "failrate"]
 # Partition columns are read back as text, not inferred as numbers.
@@ -61,17 +61,13 @@ def read_landed_log(spark: SparkSession, location: str) -> DataFrame:
     ``line_no`` is null for them.
     """
     if location.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.parquet(location).select("file_name", "line_no", "line"), ["file_name", "line_no"])
-    return spread(
-        read_log_files(spark, location).select(
-            "file_name", F.lit(None).cast("bigint").alias("line_no"), "line"
-        )
-    )
+        return spark.read.parquet(location).select("file_name", "line_no", "line")
+    return read_log_files(spark, location).select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
 
 
-def store_failure_ranking(ranking: DataFrame, table: str) -> None:
-    """Replace the ranking day's rows of the partitioned failure table."""
-    tbl.replace_partition(fail_top_rows(ranking), table, "time")
+def store_failure_ranking(ranking: DataFrame, table: str, day: str) -> None:
+    """Replace the day's rows of the partitioned failure table, also when the ranking is empty."""
+    tbl.replace_day(fail_top_rows(ranking), table, "time", day)
 
 
 def read_failure_table(spark: SparkSession, table: str) -> DataFrame:
@@ -101,7 +97,7 @@ def run_city_day_job(
         quarantine = dec.rejected(decoded).select(
             "file_name", "line_no", "line", "reason", F.lit(day).alias("run_day")
         )
-        tbl.replace_partition(quarantine, quarantine_table, "run_day")
+        tbl.replace_day(quarantine, quarantine_table, "run_day", day)
         requests = prov.attach_province(
             fx.request_facts(decoded, keys=["file_name", "line_no"]),
             prov.province_dimension(province_lines),
@@ -111,7 +107,7 @@ def run_city_day_job(
     finally:
         decoded.unpersist()
     ranking = spark.read.parquet(ranking_path)
-    store_failure_ranking(ranking, failure_table)
+    store_failure_ranking(ranking, failure_table, day)
     return ranking.select("rank", "day", "province", "failures", "failure_rate")
 
 

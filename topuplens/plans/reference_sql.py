@@ -216,8 +216,7 @@ SELECT partition_no, msg_offset, province_code, province FROM named"""
 
 UNKNOWN_PROVINCE_CODES_SQL = TOPIC_FACTS_CTE + """
 SELECT province_code, count(*)::BIGINT AS records FROM named
-WHERE province_code IS NULL OR province_code = ''
-   OR province_code NOT IN (SELECT province_code FROM dimension)
+WHERE province_code IS NULL OR province_code NOT IN (SELECT province_code FROM dimension)
 GROUP BY province_code"""
 
 REPEATED_NOTIFICATIONS_SQL = TOPIC_FACTS_CTE + """

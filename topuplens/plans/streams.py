@@ -21,7 +21,7 @@ from topuplens.session import join_path, make_dirs, run_folder, table_path
 from topuplens.sinks import kv
 from topuplens.sources.logs import read_table
 from topuplens.streaming import reports as srep
-from topuplens.streaming.topic import read_topic_files, spread_replay
+from topuplens.streaming.topic import read_topic_files
 
 # Per-batch reports number their batches in whole hours of broker time from
 # the start of the feed.
@@ -29,8 +29,7 @@ FEED_START = "2026-04-01T00:00:00Z"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "topup_topic")
-    return spread_replay(spark, read_topic_files(spark, path), path, ["partition_no", "msg_offset"])
+    return read_topic_files(spark, table_path(tables_dir, "topup_topic"))
 
 
 def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +247,9 @@ def main() -> None:
     starting = "earliest"
     commits = conf.get("spark.topuplens.commitsTable", None)
     if commits:
-        starting = starting_offsets_json(pos.committed_positions(spark.read.parquet(commits)), topic)
+        starting = starting_offsets_json(
+            pos.committed_positions(spark.read.parquet(commits)), topic, int(conf.get("spark.topuplens.topicPartitions"))
+        )
     store = kv.ClientHashStore(
         functools.partial(
             kv.RedisHashClient,

@@ -23,7 +23,7 @@ from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
 from topuplens.operators import quality as qual
 from topuplens.operators import reports as rep
-from topuplens.sources.logs import read_table, spread
+from topuplens.sources.logs import read_table
 
 # Report day and list lengths of the standard daily run.
 REPORT_DAY = "20260415"
@@ -32,8 +32,7 @@ FAILURE_TOP_N = 5
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    topic = read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload")
-    return spread(topic, ["partition_no", "msg_offset"])
+    return read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload")
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +40,7 @@ def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = read_table(spark, tables_dir, "topup_log").select("file_name", "line_no", "line")
-    return spread(log, ["file_name", "line_no"])
+    return read_table(spark, tables_dir, "topup_log").select("file_name", "line_no", "line")
 
 
 def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,10 +108,7 @@ def repeated_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request day: notifications, late arrivals (over an hour) and the longest delay."""
-    messages = spread(
-        read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "broker_ts", "payload"),
-        ["partition_no", "msg_offset"],
-    )
+    messages = read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "broker_ts", "payload")
     return qual.late_notifications(dec.decode(messages, "payload"))
 
 

@@ -121,6 +121,12 @@ def replace_partition(rows: DataFrame, path: str, partition_col: str | list[str]
     )
 
 
+def replace_day(rows: DataFrame, path: str, day_col: str, day: str) -> None:
+    """Replace one day of a table stored by day; a day without new rows becomes empty."""
+    folder = join_path(path, f"{day_col}={day}")
+    rows.drop(day_col).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 # Slots are stored in blocks of this many (a day of hourly slots), so a
 # backfill batch spanning a month writes about 30 folders, a live batch one.
 SLOTS_PER_BLOCK = 24

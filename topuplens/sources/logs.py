@@ -25,24 +25,6 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 
-def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the cluster has cores.
-
-    Decoding is CPU-bound; a single large file with one row group would be
-    decoded by one task. Rows are hashed on ``keys`` (the message position),
-    which spreads them evenly without the sort a round-robin repartition
-    needs to stay deterministic on retry. Inputs with enough splits (the
-    usual case for many files) are returned unchanged, and streams are never
-    touched.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table from a folder of tables (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -39,35 +39,6 @@ def read_topic_files(
     return reader.load(single_file_glob(spark, path))
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """Data files at ``path`` (a file, or a folder listed one level deep)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return 0
-    if fs.getFileStatus(hpath).isFile():
-        return 1
-    return sum(
-        1
-        for status in fs.listStatus(hpath)
-        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
-    )
-
-
-def spread_replay(spark: SparkSession, messages: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Spread a replayed topic that sits in fewer files than the cluster has cores.
-
-    Each file is read by one task, so a topic archived as one large file
-    would be decoded by a single task per micro-batch. Hashing the message
-    keys spreads it; archives of many files are left as they are.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if file_count(spark, path) < cores:
-        return messages.repartition(cores, *keys)
-    return messages
-
-
 def single_file_glob(spark: SparkSession, path: str) -> str:
     """``<dir>/{name}`` when ``path`` is one file, else ``path`` unchanged."""
     jvm = spark.sparkContext._jvm
@@ -108,16 +79,14 @@ def trigger_args(available_now: bool) -> dict:
     return {"processingTime": REFRESH_INTERVAL}
 
 
-def starting_offsets_json(positions: DataFrame, topic: str, max_partitions: int = 100_000) -> str:
+def starting_offsets_json(positions: DataFrame, topic: str, partitions: int) -> str:
     """Kafka ``startingOffsets`` from saved positions ``(partition_no, next_offset)``.
 
-    Positions are one row per partition, so this small, bounded list is the
-    only thing gathered on the driver; partitions without a position start
-    from the earliest offset (-2).
+    Kafka's source wants every one of the topic's ``partitions`` listed;
+    those without a position start from the earliest offset (-2). Positions
+    are one row per partition, the only thing gathered on the driver.
     """
     import json
 
-    rows = positions.select("partition_no", "next_offset").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError("more saved positions than partitions allowed")
-    return json.dumps({topic: {str(r.partition_no): int(r.next_offset) for r in rows}})
+    saved = {r.partition_no: int(r.next_offset) for r in positions.select("partition_no", "next_offset").collect()}
+    return json.dumps({topic: {str(p): saved.get(p, -2) for p in range(max([partitions, *(p + 1 for p in saved)]))}})
