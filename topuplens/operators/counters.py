@@ -56,7 +56,9 @@ def merge_counters(existing: DataFrame, new: DataFrame) -> DataFrame:
     is_money = (F.col("field") == F.lit(MONEY_FIELD)) & (F.length("hash_key") == DAY_KEY_LENGTH)
 
     def amounts(df: DataFrame) -> DataFrame:
-        value = F.col("value").try_cast(_WIDE)
+        # Half-up rounding to two decimals depends on the third one only; casting longer fractions would round twice.
+        plain = F.when(is_money, F.regexp_replace("value", r"(\.[0-9]{3})[0-9]+\z", "$1")).otherwise(F.col("value"))
+        value = plain.try_cast(_WIDE)
         return df.select(
             "hash_key",
             "field",

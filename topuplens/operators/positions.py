@@ -68,3 +68,24 @@ def unprocessed_messages(topic: DataFrame, commits: DataFrame, group: str = REPO
     return joined.where(
         F.col("msg_offset") >= F.coalesce(F.col("_restart"), F.lit(0).cast("bigint"))
     ).drop("_restart")
+
+
+def restart_positions(messages: DataFrame, saved: DataFrame, topic: str) -> DataFrame:
+    """Per partition with held messages: where a restart begins, what was dropped unread, and what waits.
+
+    A restart begins at the saved position (0 if none), or at the earliest message still held if that is later.
+    Every held message lies at or after the earliest, so one pass over the messages is enough.
+    """
+    known = saved.where(F.col("topic") == topic).groupBy("partition_no").agg(F.max("next_offset").alias("saved_offset"))
+    held = messages.where(F.col("topic") == topic).join(sized_broadcast(known, MAX_PARTITIONS), "partition_no", "left")
+    saved_offset = F.coalesce("saved_offset", F.lit(0).cast("bigint"))
+    found = held.groupBy("partition_no").agg(
+        F.min("msg_offset").alias("earliest_offset"),
+        F.max(saved_offset).alias("saved_offset"),
+        F.count(F.when(F.col("msg_offset") >= saved_offset, 1)).alias("pending"),
+    )
+    start = F.greatest("earliest_offset", "saved_offset")
+    return found.select(
+        "partition_no", "earliest_offset", "saved_offset", start.alias("start_offset"),
+        (start - F.col("saved_offset")).alias("lost"), "pending",
+    )

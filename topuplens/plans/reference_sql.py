@@ -384,3 +384,14 @@ FROM (SELECT batch_id, province, count(*)::BIGINT AS total, count(*) FILTER (WHE
 HOURLY_REVENUE_PER_ARRIVAL_HOUR_SQL = _ARRIVAL_FACTS + """
 SELECT batch_id, hour, count(*) FILTER (WHERE fee <> 0)::BIGINT AS paid_count, sum(fee)::DECIMAL(18,2) AS money
 FROM arrival_facts GROUP BY batch_id, hour"""
+
+RESTART_POSITIONS_SQL = """
+WITH held AS (SELECT partition_no, msg_offset FROM retained_topic WHERE topic = 'topup-log'),
+bounds AS (
+  SELECT h.partition_no, min(msg_offset) AS earliest_offset, coalesce(any_value(s.next_offset), 0) AS saved_offset
+  FROM held h LEFT JOIN saved_positions s ON s.partition_no = h.partition_no AND s.topic = 'topup-log'
+  GROUP BY h.partition_no)
+SELECT b.partition_no, earliest_offset, saved_offset, greatest(earliest_offset, saved_offset) AS start_offset,
+  greatest(earliest_offset, saved_offset) - saved_offset AS lost,
+  (SELECT count(*) FROM held h WHERE h.partition_no = b.partition_no AND msg_offset >= greatest(earliest_offset, saved_offset)) AS pending
+FROM bounds b"""

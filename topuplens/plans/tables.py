@@ -249,3 +249,18 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset"),
         read_table(spark, tables_dir, "topic_commits"),
     )
+
+
+def restart_positions(spark: SparkSession, tables_dir: str, topic: str = "topup-log") -> DataFrame:
+    """Where each partition of a topic would restart after a long stop, with lost and waiting messages."""
+    return pos.restart_positions(
+        read_table(spark, tables_dir, "retained_topic").select("topic", "partition_no", "msg_offset"),
+        read_table(spark, tables_dir, "saved_positions"),
+        topic,
+    )
+
+
+def hourly_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the topic's messages rejected in each arrival hour, by reason."""
+    messages = read_table(spark, tables_dir, "topup_topic").select("broker_ts", "payload")
+    return qual.hourly_reject_rates(dec.decode(messages, "payload"))

@@ -28,7 +28,7 @@ def write_epoch(batch: DataFrame, path: str, epoch_id: int, files: int | None =
     partition behind every batch.
     """
     if files:
-        batch = batch.coalesce(files)
+        batch = batch.repartition(files)  # not coalesce, which would run the states before it in as few tasks
     batch.write.mode("overwrite").parquet(join_path(path, f"epoch_id={int(epoch_id)}"))
 
 
@@ -145,7 +145,7 @@ def write_slot_epoch(rows: DataFrame, path: str, epoch_id: int) -> None:
     reads only their blocks. Rows are aggregated partials (bounded by slots
     times groups), so one task writes them, one file per block.
     """
-    blocked = rows.withColumn("slot_block", slot_block("batch_id")).coalesce(1)
+    blocked = rows.withColumn("slot_block", slot_block("batch_id")).repartition(1)
     blocked.write.mode("overwrite").partitionBy("slot_block").parquet(join_path(path, f"epoch_id={int(epoch_id)}"))
 
 
