@@ -102,6 +102,25 @@ def test_facts_store_rerun_replaces(spark, scratch):
     assert sorted(r.day for r in stored.select("day").distinct().collect()) == ["20170412", "20170413"]
 
 
+def test_a_later_load_adds_to_stored_days(spark, scratch):
+    facts = fx.notification_facts(dec.decode(fx_log.topic_frame(spark), "payload"))
+    named = facts.withColumn("province", F.lit("x"))
+    path = os.path.join(scratch, "facts")
+    store_notification_facts(named.where("msg_offset < 6"), path, load="monday")
+    for _ in range(2):  # the repeated load replaces only itself
+        store_notification_facts(named.where("msg_offset >= 6"), path, load="tuesday")
+    stored = read_notification_facts(spark, path)
+    assert sorted(r.msg_offset for r in stored.collect()) == sorted(r.msg_offset for r in named.collect())
+
+
+def test_a_stream_restarted_with_a_slow_clock_still_sets_its_values(spark, scratch):
+    store = kv.FolderHashStore(scratch)
+    columns = "hash_key string, field string, value string, version bigint, written_us bigint"
+    rows = [("20170412", "total", "7", 3, 100), ("20170412", "total", "5", 2, 900)]
+    spark.createDataFrame(rows, columns).write.mode("append").json(store.path)
+    assert [r.value for r in store.current(spark).collect()] == ["7"]
+
+
 @pytest.mark.parametrize(
     "args",
     [[], ["only-a-path"], ["path", "2017041"], ["path", "20170230"], ["path", "20170412", "extra"], ["", "20170412"]],

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from topuplens.operators import counters as cnt
 from topuplens.operators import decode as dec
+from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
 from topuplens.sinks import kv
+from topuplens.streaming import report_job
 from topuplens.streaming import reports as srep
+from topuplens.streaming.report_job import ReportTables, start_report_stream
 from topuplens.streaming.topic import read_topic_files
 
 ORIGIN = "2026-04-01T00:00:00Z"
@@ -168,31 +171,69 @@ def test_enrichment_keeps_every_notification(spark, topic, dim, scratch):
     assert {r.msg_offset + 1: r.province for r in enriched}[7] == "未知"
 
 
-def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
-    from topuplens.plans.streams import run_report_stream
+def _stored_in_hashes():
+    hours = {(h, p, str(n)) for h, p, n in fx_log.HOURLY_PROVINCE_FAILURES}
+    fields = zip(("total", "money", "success", "time"), range(1, 5))
+    return hours | {(row[0], field, str(row[n])) for field, n in fields for row in fx_log.DAILY_OVERVIEW}
+
 
+def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
     source = os.path.join(scratch, "topic")
     store = kv.FolderHashStore(os.path.join(scratch, "store"))
     base = os.path.join(scratch, "job")
+    failed = []
+
+    def fail_second_batch_once(batch_id):
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made-up failure after the write")
 
     def run():
-        for query in run_report_stream(
-            spark, lambda: read_topic_files(spark, source), dim, store, base, slot_origin=ORIGIN, available_now=True
-        ):
-            srep.run_to_end(query)
+        srep.run_to_end(start_report_stream(
+            read_topic_files(spark, source), dim, store, base, available_now=True, on_written=fail_second_batch_once
+        ))
 
     _land(topic, source, first=True)
     run()
     _land(topic, source, first=False)
+    with pytest.raises(Exception, match="made-up failure"):
+        run()
     run()
-    got = {tuple(r) for r in store.current(spark).collect()}
-    hours = {(h, p, str(n)) for h, p, n in fx_log.HOURLY_PROVINCE_FAILURES}
-    assert hours <= got
-    assert ("20170412", "money", "3049.99") in got and ("20170413", "time", "-100") in got
-    assert len(got) == len(hours) + 8
-    outputs = srep.PerBatchOutputs(os.path.join(base, "per_batch"))
-    assert {tuple(r) for r in outputs.success_ranking(spark).collect()} == fx_log.SUCCESS_PER_BATCH
-    assert {(r.msg_offset + 1, r.reason) for r in outputs.rejected(spark).collect()} == fx_log.REJECTED
+    assert {tuple(r) for r in store.current(spark).collect()} == _stored_in_hashes()
+    out = ReportTables(base)
+    rejects = spark.read.parquet(out.rejects).collect()
+    assert {(r.msg_offset + 1, r.reason) for r in rejects} == fx_log.REJECTED and len(rejects) == len(fx_log.REJECTED)
+    assert spark.read.parquet(out.revenue).agg(F.sum("money")).first()[0] == sum(r[2] for r in fx_log.HOURLY_REVENUE)
+    # Each batch's ranking is stored as the report of that batch alone.
+    ranking = spark.read.parquet(out.ranking)
+    for batch_id in (0, 1):
+        mine = ranking.where(F.col("batch_id") == batch_id).drop("batch_id")
+        assert [r["rank"] for r in mine.orderBy("rank").collect()] == list(range(1, mine.count() + 1))
+    assert ranking.agg(F.sum("total")).first()[0] == sum(r[1] for r in fx_log.DAILY_OVERVIEW)
+    assert {tuple(r) for r in out.positions(spark, 1).collect()} == {
+        tuple(r) for r in topic.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()
+    }
+
+
+def test_restart_adds_to_what_was_counted_before(spark, topic, dim, scratch, monkeypatch):
+    monkeypatch.setattr(report_job, "BATCHES_PER_COPY", 2)  # so that copies of the counters are taken on the way
+    cut = 4
+    facts = prov.attach_province(srep.stream_facts(topic.where(F.col("msg_offset") < cut)), dim)
+    counted = os.path.join(scratch, "counted")
+    cnt.counter_rows(facts).write.parquet(counted)
+    positions = spark.createDataFrame([(0, cut)], "partition_no int, next_offset bigint")
+    source, base = os.path.join(scratch, "topic"), os.path.join(scratch, "job")
+    store = kv.FolderHashStore(os.path.join(scratch, "store"))
+    bounds = [0, 6, 10, len(fx_log.LOG_LINES)]
+    for start, end in zip(bounds, bounds[1:]):
+        part = topic.where((F.col("msg_offset") >= start) & (F.col("msg_offset") < end))
+        part.coalesce(1).write.mode("append").parquet(source)
+        if start == 6:  # this batch arrives while the job is stopped
+            continue
+        messages = pos.messages_from(read_topic_files(spark, source, max_files_per_trigger=1), positions)
+        query = start_report_stream(messages, dim, store, base, spark.read.parquet(counted), positions, available_now=True)
+        srep.run_to_end(query)
+    assert {tuple(r) for r in store.current(spark).collect()} == _stored_in_hashes()
 
 
 def test_empty_topic_gives_empty_results(spark, topic, dim, scratch):

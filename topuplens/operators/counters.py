@@ -9,9 +9,11 @@ two decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.operators.reports import hourly_province_totals
+
 # Field names of a day hash, in the order the store lists them.
 DAY_FIELDS = ["total", "money", "success", "time"]
 MONEY_FIELD = "money"
@@ -45,15 +47,46 @@ def hourly_failure_rows(failures: DataFrame) -> DataFrame:
     )
 
 
-def merge_counters(existing: DataFrame, new: DataFrame) -> DataFrame:
+def counter_rows(named_facts: DataFrame) -> DataFrame:
+    """Day and hour-province counters of named facts as hash fields, from one pass over the facts.
+
+    Facts are first added up per hour and province; day fields are sums of those.
+    """
+    groups = hourly_province_totals(named_facts)
+    fields = {"total": "total", MONEY_FIELD: "money", "success": "success", "time": "latency_ms"}
+    day = F.substring("hour", 1, DAY_KEY_LENGTH)
+    entries = [(day, F.lit(field), F.col(column)) for field, column in fields.items()]
+    entries.append((F.col("hour"), F.col("province"), F.col("total") - F.col("success")))
+    amounts = groups.select(F.inline(F.array(*[
+        F.struct(key.alias("hash_key"), field.alias("field"), amount.cast("decimal(28,2)").alias("amount"))
+        for key, field, amount in entries
+    ])))
+    return _summed(amounts)
+
+
+def _is_money() -> Column:
+    return (F.col("field") == F.lit(MONEY_FIELD)) & (F.length("hash_key") == DAY_KEY_LENGTH)
+
+
+def _summed(amounts: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Amounts added up per field, as text; ``keep`` is an aggregate that chooses fields."""
+    summed = amounts.groupBy("hash_key", "field").agg(
+        F.sum("amount").alias("amount"), (F.lit(True) if keep is None else keep).alias("_keep")
+    ).where("_keep")
+    whole = F.col("amount").cast("decimal(38,0)").cast("bigint").cast("string")
+    money = F.col("amount").cast("decimal(38,2)").cast("string")
+    return summed.select("hash_key", "field", F.when(_is_money(), money).otherwise(whole).alias("value"))
+
+
+def merge_counters(existing: DataFrame, new: DataFrame, changed_only: bool = False) -> DataFrame:
     """Add new counter values to existing ones, as the store's increments would.
 
     Keys and fields match exactly as text. Money is an exact decimal sum,
     each side rounded half-up to two decimals first; every other field is an
     integer. A side without the field counts as 0, so existing fields with no
-    new value keep their value (reformatted).
+    new value keep their value (reformatted); ``changed_only`` leaves them out.
     """
-    is_money = (F.col("field") == F.lit(MONEY_FIELD)) & (F.length("hash_key") == DAY_KEY_LENGTH)
+    is_money = _is_money()
 
     def amounts(df: DataFrame) -> DataFrame:
         # Half-up rounding to two decimals depends on the third one only; casting longer fractions would round twice.
@@ -65,17 +98,5 @@ def merge_counters(existing: DataFrame, new: DataFrame) -> DataFrame:
             F.when(is_money, F.round(value, 2)).otherwise(value).alias("amount"),
         )
 
-    summed = (
-        amounts(existing)
-        .unionByName(amounts(new))
-        .groupBy("hash_key", "field")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    return summed.select(
-        "hash_key",
-        "field",
-        F.when(is_money, F.col("amount").cast("decimal(38,2)").cast("string"))
-        .otherwise(F.col("amount").cast("decimal(38,0)").cast("bigint").cast("string"))
-        .alias("value"),
-    )
-
+    both = amounts(existing).withColumn("_new", F.lit(False)).unionByName(amounts(new).withColumn("_new", F.lit(True)))
+    return _summed(both, F.max("_new") if changed_only else None)

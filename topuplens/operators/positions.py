@@ -61,22 +61,30 @@ def consumer_lag(topic: DataFrame, commits: DataFrame, group: str = REPORT_GROUP
 
 def unprocessed_messages(topic: DataFrame, commits: DataFrame, group: str = REPORT_GROUP) -> DataFrame:
     """Messages at or after their partition's restart position (offset 0 when none)."""
-    positions = committed_positions(commits, group).select(
-        "partition_no", F.col("next_offset").alias("_restart")
-    )
-    joined = topic.join(sized_broadcast(positions, MAX_PARTITIONS), "partition_no", "left")
+    return messages_from(topic, committed_positions(commits, group))
+
+
+def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Messages at or after the ``next_offset`` of their partition; all of them where none is given."""
+    restart = positions.select("partition_no", F.col("next_offset").alias("_restart"))
+    joined = messages.join(sized_broadcast(restart, MAX_PARTITIONS), "partition_no", "left")
     return joined.where(
         F.col("msg_offset") >= F.coalesce(F.col("_restart"), F.lit(0).cast("bigint"))
     ).drop("_restart")
 
 
+def topic_positions(saved: DataFrame, topic: str) -> DataFrame:
+    """The saved ``next_offset`` of each partition of one topic."""
+    return saved.where(F.col("topic") == topic).groupBy("partition_no").agg(F.max("next_offset").alias("next_offset"))
+
+
 def restart_positions(messages: DataFrame, saved: DataFrame, topic: str) -> DataFrame:
     """Per partition with held messages: where a restart begins, what was dropped unread, and what waits.
 
     A restart begins at the saved position (0 if none), or at the earliest message still held if that is later.
     Every held message lies at or after the earliest, so one pass over the messages is enough.
     """
-    known = saved.where(F.col("topic") == topic).groupBy("partition_no").agg(F.max("next_offset").alias("saved_offset"))
+    known = topic_positions(saved, topic).withColumnRenamed("next_offset", "saved_offset")
     held = messages.where(F.col("topic") == topic).join(sized_broadcast(known, MAX_PARTITIONS), "partition_no", "left")
     saved_offset = F.coalesce("saved_offset", F.lit(0).cast("bigint"))
     found = held.groupBy("partition_no").agg(

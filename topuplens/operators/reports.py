@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_TYPE, percent, round_half_up
+from topuplens.functions.timekeys import HOUR_DIGITS, instant_from_prefix
+from topuplens.operators.decode import REQUEST, valid_records
 
 SUCCESS_RATE_DIGITS = 1
 FAILURE_RATE_DIGITS = 2
@@ -61,6 +63,16 @@ def hourly_province_failures(facts: DataFrame) -> DataFrame:
     )
 
 
+def hourly_province_totals(facts: DataFrame) -> DataFrame:
+    """Per request hour and province: the measures that day and hour counters add up."""
+    return facts.groupBy("hour", "province").agg(
+        _count().alias("total"),
+        _count_if(F.col("is_success")).alias("success"),
+        _money_sum().alias("money"),
+        F.sum("latency_ms").cast("bigint").alias("latency_ms"),
+    )
+
+
 def hourly_province_overview(facts: DataFrame) -> DataFrame:
     """Per request hour and province: orders, successes, failures, paid orders and money."""
     agg = facts.groupBy("hour", "province").agg(
@@ -237,3 +249,63 @@ def repeated_notifications(facts: DataFrame) -> DataFrame:
 def clock_skew_notifications(latency: DataFrame, keys: list[str]) -> DataFrame:
     """Successful notifications whose notify time precedes the request time."""
     return latency.where(F.col("latency_ms") < 0).select(*keys, "request_id", "latency_ms")
+
+
+def daily_settlement(facts: DataFrame) -> DataFrame:
+    """Per request day: successful orders and their money, each order counted once, and the money counted again.
+
+    An order is one request id; its fee is that of its first successful notification to arrive. ``facts`` carry
+    ``broker_ts`` and their topic position.
+    """
+    first_fee = F.min_by("fee", F.struct("broker_ts", "partition_no", "msg_offset"))
+    orders = facts.where("is_success").groupBy("request_id", "day").agg(first_fee.alias("fee"), _money_sum().alias("_all"))
+    return orders.groupBy("day").agg(
+        _count().alias("orders"),
+        _money_sum().alias("money"),
+        F.sum(F.col("_all") - F.col("fee")).cast(MONEY_TYPE).alias("repeated_money"),
+    )
+
+
+def province_failure_trend(facts: DataFrame, hours: int = 24) -> DataFrame:
+    """Per request hour and province: the failure rate beside that of the province's ``hours`` clock hours before.
+
+    The window runs over one row per hour and province. Hours without notifications add nothing but take up
+    their place; ``prior_rate`` is null when all of them were empty.
+    """
+    counts = facts.groupBy("hour", "province").agg(_count().alias("total"), _count_if(~F.col("is_success")).alias("failures"))
+    clock = F.floor(F.unix_seconds(instant_from_prefix("hour", HOUR_DIGITS)) / 3600)
+    before = Window.partitionBy("province").orderBy("_clock").rangeBetween(-hours, -1)
+    prior = counts.withColumn("_clock", clock).select(
+        "*",
+        F.coalesce(F.sum("total").over(before), F.lit(0)).cast("bigint").alias("prior_total"),
+        F.coalesce(F.sum("failures").over(before), F.lit(0)).cast("bigint").alias("prior_failures"),
+    )
+    return prior.select(
+        "hour",
+        "province",
+        "total",
+        "failures",
+        round_half_up(percent("failures", "total"), FAILURE_RATE_DIGITS).alias("failure_rate"),
+        "prior_total",
+        "prior_failures",
+        round_half_up(percent("prior_failures", "prior_total"), FAILURE_RATE_DIGITS).alias("prior_rate"),
+    )
+
+
+def request_outcomes(decoded: DataFrame) -> DataFrame:
+    """Per request id: whether it was accepted, its notifications, and what became of it.
+
+    ``outcome`` is ``succeeded`` with any successful notification, ``failed`` with only others and ``open`` with
+    none. Requests and notifications meet in one grouping, so neither side is joined to the other.
+    """
+    is_request = F.col("kind") == REQUEST
+    found = valid_records(decoded).groupBy("request_id").agg(
+        _count_if(is_request).alias("_requests"),
+        _count_if(is_request & F.col("is_success")).alias("_accepted"),
+        _count_if(~is_request).alias("notifications"),
+        _count_if(~is_request & F.col("is_success")).alias("_succeeded"),
+    )
+    outcome = F.when(F.col("_succeeded") > 0, "succeeded").when(F.col("notifications") > 0, "failed").otherwise("open")
+    return found.where("_requests > 0").select(
+        "request_id", (F.col("_accepted") > 0).alias("accepted"), "notifications", outcome.alias("outcome")
+    )

@@ -8,9 +8,10 @@ request day, and every report then reads only the columns and days it needs:
     facts = read_notification_facts(spark, paths.notifications)
     rep.daily_overview(facts.where(F.col("day") == "20260415"))   # reads one folder
 
-Writes replace only the days they contain (dynamic partition overwrite), so a
-rerun or a late-arriving day never duplicates rows. Both tables carry the
-province name, looked up once at write time.
+Both tables are partitioned by request day and load. A load is one feed, named
+by the caller (its arrival day, say): repeating it replaces its own rows, and a
+later load with late records of an earlier day adds them to that day. Both
+tables carry the province name, looked up once at write time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens.plans import tables as tb
 from topuplens.session import join_path
@@ -40,12 +42,13 @@ NOTIFICATION_COLUMNS = [
 NOTIFICATION_SCHEMA = (
     "partition_no int, msg_offset bigint, request_id string, hour string, minute string, "
     "province string, is_success boolean, fee decimal(18,2), is_paid boolean, latency_ms bigint, "
-    "day string"
+    "day string, load string"
 )
 
 REQUEST_COLUMNS = ["file_name", "line_no", "request_id", "day", "province", "is_success"]
 REQUEST_SCHEMA = (
-    "file_name string, line_no bigint, request_id string, province string, is_success boolean, day string"
+    "file_name string, line_no bigint, request_id string, province string, is_success boolean, "
+    "day string, load string"
 )
 
 
@@ -55,14 +58,24 @@ class FactTables:
     requests: str
 
 
-def store_notification_facts(named_facts: DataFrame, path: str) -> None:
-    """Store notification facts partitioned by day; a rerun replaces the days it writes."""
-    tbl.replace_partition(named_facts.select(*NOTIFICATION_COLUMNS), path, "day")
+# The load of callers that store everything at once.
+WHOLE_FEED = "whole"
 
 
-def store_request_facts(named_requests: DataFrame, path: str) -> None:
-    """Store request facts partitioned by day; a rerun replaces the days it writes."""
-    tbl.replace_partition(named_requests.select(*REQUEST_COLUMNS), path, "day")
+def _store(rows: DataFrame, path: str, load: str) -> None:
+    # Gathering each day's rows first keeps its files few; a day too large for one task is split.
+    loaded = rows.withColumn("load", F.lit(load)).hint("rebalance", "day")
+    tbl.replace_partition(loaded, path, ["day", "load"])
+
+
+def store_notification_facts(named_facts: DataFrame, path: str, load: str = WHOLE_FEED) -> None:
+    """Store one load's notification facts; a rerun replaces them."""
+    _store(named_facts.select(*NOTIFICATION_COLUMNS), path, load)
+
+
+def store_request_facts(named_requests: DataFrame, path: str, load: str = WHOLE_FEED) -> None:
+    """Store one load's request facts; a rerun replaces them."""
+    _store(named_requests.select(*REQUEST_COLUMNS), path, load)
 
 
 def read_notification_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -75,9 +88,9 @@ def read_request_facts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(path).select(*REQUEST_COLUMNS)
 
 
-def store_fact_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> FactTables:
+def store_fact_tables(spark: SparkSession, tables_dir: str, out_dir: str, load: str = WHOLE_FEED) -> FactTables:
     """Decode the topic and the landed log once into the two fact tables under ``out_dir``."""
     paths = FactTables(join_path(out_dir, "notification_facts"), join_path(out_dir, "request_facts"))
-    store_notification_facts(tb.named_topic_facts(spark, tables_dir), paths.notifications)
-    store_request_facts(tb.named_requests(spark, tables_dir), paths.requests)
+    store_notification_facts(tb.named_topic_facts(spark, tables_dir), paths.notifications, load)
+    store_request_facts(tb.named_requests(spark, tables_dir), paths.requests, load)
     return paths

@@ -22,9 +22,6 @@ from topuplens.sinks import tables as tbl
 from topuplens.sinks import text as txt
 from topuplens.sources.logs import read_table
 
-# Topic the log feeder publishes to and the report stream reads.
-LOG_TOPIC = "topup-log"
-
 # Text and topic ---------------------------------------------------------------
 
 
@@ -38,8 +35,8 @@ def log_publish_and_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_feeder_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every landed log line, unchanged and keyless, to the log topic."""
     folder = run_folder(spark, "topics")
-    txt.publish_lines(tb.landed_log(spark, tables_dir), LOG_TOPIC, folder=folder)
-    return txt.read_published(spark, folder, LOG_TOPIC)
+    txt.publish_lines(tb.landed_log(spark, tables_dir), tb.LOG_TOPIC, folder=folder)
+    return txt.read_published(spark, folder, tb.LOG_TOPIC)
 
 
 # Facts store ----------------------------------------------------------------------
@@ -55,35 +52,30 @@ def notification_facts_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Key-value counters -------------------------------------------------------------------
 
 
-def _store_and_read(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
-    store = kv.FolderHashStore(join_path(run_folder(spark, purpose), "store"))
+def _store_and_read(spark: SparkSession, rows: DataFrame, store: kv.ReadableHashStore | None) -> DataFrame:
+    store = store or kv.FolderHashStore(join_path(run_folder(spark, "hashes"), "store"))
     kv.write_hashes(rows, store)
     return store.current(spark)
 
 
-def daily_counters_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily overview stored as day hashes: total, money, success, time."""
-    return _store_and_read(spark, cnt.daily_counter_rows(tb.daily_overview(spark, tables_dir)), "day-kv")
-
+def daily_counters_kv(spark: SparkSession, tables_dir: str, store: kv.ReadableHashStore | None = None) -> DataFrame:
+    """The daily overview stored as day hashes: total, money, success, time.
 
-def hourly_failures_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly failures stored as hour hashes with one field per province."""
-    rows = cnt.hourly_failure_rows(tb.hourly_province_failures(spark, tables_dir))
-    return _store_and_read(spark, rows, "hour-kv")
+    Without a ``store``, this and the next two jobs keep the hashes in a new folder.
+    """
+    return _store_and_read(spark, cnt.daily_counter_rows(tb.daily_overview(spark, tables_dir)), store)
 
 
-def new_counter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """This feed's day and hour-province counters as hash fields."""
-    return cnt.daily_counter_rows(tb.daily_overview(spark, tables_dir)).unionByName(
-        cnt.hourly_failure_rows(tb.hourly_province_failures(spark, tables_dir))
-    )
+def hourly_failures_kv(spark: SparkSession, tables_dir: str, store: kv.ReadableHashStore | None = None) -> DataFrame:
+    """Hourly failures stored as hour hashes with one field per province."""
+    return _store_and_read(spark, cnt.hourly_failure_rows(tb.hourly_province_failures(spark, tables_dir)), store)
 
 
-def kv_counter_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kv_counter_upsert(spark: SparkSession, tables_dir: str, store: kv.ReadableHashStore | None = None) -> DataFrame:
     """Add this feed's counters to the counters already stored (``counter_snapshot``)."""
     existing = read_table(spark, tables_dir, "counter_snapshot").select("hash_key", "field", "value")
-    merged = cnt.merge_counters(existing, new_counter_rows(spark, tables_dir))
-    return _store_and_read(spark, merged, "kv-upsert")
+    merged = cnt.merge_counters(existing, cnt.counter_rows(tb.named_topic_facts(spark, tables_dir)))
+    return _store_and_read(spark, merged, store)
 
 
 # Relational tables ----------------------------------------------------------------------

@@ -395,3 +395,60 @@ SELECT b.partition_no, earliest_offset, saved_offset, greatest(earliest_offset,
   greatest(earliest_offset, saved_offset) - saved_offset AS lost,
   (SELECT count(*) FROM held h WHERE h.partition_no = b.partition_no AND msg_offset >= greatest(earliest_offset, saved_offset)) AS pending
 FROM bounds b"""
+
+DAILY_SETTLEMENT_SQL = "WITH" + _TOPIC_ARRIVALS + """,
+orders AS (
+  SELECT request_id, left(request_id, 8) AS day, fee_amount AS fee,
+    row_number() OVER (PARTITION BY request_id ORDER BY broker_ts, partition_no, msg_offset) AS nth
+  FROM decoded WHERE kind = 'notification' AND reason IS NULL AND is_success
+)
+SELECT day, count(*) FILTER (WHERE nth = 1)::BIGINT AS orders,
+       coalesce(sum(fee) FILTER (WHERE nth = 1), 0)::DECIMAL(18,2) AS money,
+       coalesce(sum(fee) FILTER (WHERE nth > 1), 0)::DECIMAL(18,2) AS repeated_money
+FROM orders GROUP BY day"""
+
+PROVINCE_FAILURE_TREND_SQL = TOPIC_FACTS_CTE + f""",
+hours AS (
+  SELECT hour, province, count(*) AS total, count(*) FILTER (WHERE NOT is_success) AS failures,
+         strptime(hour, '%Y%m%d%H') AS at
+  FROM named GROUP BY hour, province
+),
+priors AS (
+  SELECT h.hour, h.province, h.total, h.failures, coalesce(sum(p.total), 0)::BIGINT AS prior_total,
+         coalesce(sum(p.failures), 0)::BIGINT AS prior_failures
+  FROM hours h LEFT JOIN hours p
+    ON p.province = h.province AND p.at < h.at AND p.at >= h.at - INTERVAL 24 HOUR
+  GROUP BY ALL
+)
+SELECT hour, province, total, failures, {_rate("failures", "total", 2)} AS failure_rate, prior_total, prior_failures,
+       CASE WHEN prior_total > 0 THEN {_rate("prior_failures", "nullif(prior_total, 0)", 2)} END AS prior_rate
+FROM priors"""
+
+_RETAINED = "(SELECT * FROM retained_topic WHERE topic = 'topup-log') retained"
+
+REQUEST_OUTCOMES_SQL = "WITH" + _decoded(_RETAINED, "payload", "partition_no, msg_offset") + """,
+requests AS (
+  SELECT request_id, bool_or(is_success) AS accepted
+  FROM decoded WHERE kind = 'request' AND reason IS NULL GROUP BY request_id
+),
+notified AS (
+  SELECT request_id, count(*) AS notifications, bool_or(is_success) AS succeeded
+  FROM decoded WHERE kind = 'notification' AND reason IS NULL GROUP BY request_id
+)
+SELECT r.request_id, accepted, coalesce(notifications, 0) AS notifications,
+       CASE WHEN succeeded THEN 'succeeded' WHEN notifications > 0 THEN 'failed' ELSE 'open' END AS outcome
+FROM requests r LEFT JOIN notified n ON n.request_id = r.request_id"""
+
+LANDED_LOG_LOAD_SQL = "WITH" + _LOG + """
+SELECT DISTINCT ON (file_name, line_no) file_name, line_no, left(request_id, 8) AS day, service, result_code, charge_fee,
+       request_id, notify_time, province_code
+FROM decoded WHERE kind IS NOT NULL AND reason IS NULL"""
+
+# The messages that a restart still has to read, in place of the topic.
+_PENDING = """(
+  SELECT h.* FROM retained_topic h
+  LEFT JOIN (SELECT partition_no, max(next_offset) AS next_offset FROM saved_positions WHERE topic = 'topup-log'
+             GROUP BY partition_no) s ON s.partition_no = h.partition_no
+  WHERE h.topic = 'topup-log' AND h.msg_offset >= coalesce(s.next_offset, 0)) pending"""
+
+RESTARTED_COUNTERS_SQL = KV_COUNTER_UPSERT_SQL.replace(" FROM topup_topic\n", f" FROM {_PENDING}\n")

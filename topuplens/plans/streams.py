@@ -4,7 +4,7 @@ Each function takes ``(spark, tables_dir)``, runs its streaming queries with
 an ``availableNow`` trigger until the topic is drained, and returns what the
 job stored, read back. Outputs and checkpoints go to a new folder under the
 session's shared checkpoint folder. The production job
-(``run_report_stream``) is the same code with a Kafka source and a 5-second
+(``start_report_stream``) is the same code with a Kafka source and a 5-second
 trigger.
 """
 
@@ -13,14 +13,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens.operators import counters as cnt
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
-from topuplens.session import join_path, make_dirs, run_folder, table_path
+from topuplens.plans.tables import LOG_TOPIC
+from topuplens.session import join_path, run_folder, table_path
 from topuplens.sinks import kv
 from topuplens.sources.logs import read_table
 from topuplens.streaming import reports as srep
+from topuplens.streaming.report_job import start_report_stream
 from topuplens.streaming.topic import read_topic_files
 
 # Per-batch reports number their batches in whole hours of broker time from
@@ -128,78 +131,39 @@ def stream_hourly_failures_kv(spark: SparkSession, tables_dir: str) -> DataFrame
     return _run_counters(spark, srep.running_hourly_failures(named), cnt.hourly_failure_rows, "stream-hour-kv")
 
 
-def run_report_stream(
-    spark: SparkSession,
-    messages: Callable[[], DataFrame],
-    dim: DataFrame,
-    store: kv.HashStore,
-    output_base: str,
-    slot_origin: str = FEED_START,
-    available_now: bool = False,
-) -> list:
-    """Start the report job and return its queries.
-
-    1. The topic is decoded once and landed as compact typed rows
-       (``<output_base>/landed``) through Spark's exactly-once file sink.
-    2. Two stateful queries read the landed rows as a stream and keep the
-       running day counters and hour-province failures in the hash store.
-    3. A stateless query reads them too and stores, per batch, the province
-       success ranking, hourly revenue and the quarantine of rejected messages.
-
-    Each query keeps its own checkpoint. With ``available_now`` the landing
-    query drains the topic before the report queries start, so they see all
-    of it; otherwise every query refreshes every 5 seconds until stopped.
-    """
-    landed_path = join_path(output_base, "landed")
-    checkpoints = join_path(output_base, "checkpoints")
-    make_dirs(spark, landed_path)
-    landing = srep.start_file_sink(
-        srep.land_decoded(messages()), landed_path, join_path(checkpoints, "landing"), available_now
+def recharge_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report stream end to end; returns the hash store after the whole topic."""
+    base = run_folder(spark, "report-stream")
+    store = kv.FolderHashStore(join_path(base, "store"))
+    query = start_report_stream(
+        topic_stream(spark, tables_dir), dimension(spark, tables_dir), store, join_path(base, "out"), available_now=True
     )
-    if available_now:
-        srep.run_to_end(landing)
+    srep.run_to_end(query)
+    return store.current(spark)
 
-    def facts() -> DataFrame:
-        return srep.facts_from_landed(srep.read_landed(spark, landed_path))
 
-    daily = srep.start_counter_query(
-        srep.running_daily_overview(facts()),
-        cnt.daily_counter_rows,
-        store,
-        join_path(checkpoints, "daily"),
-        available_now,
-    )
-    hourly = srep.start_counter_query(
-        srep.running_hourly_failures(srep.enrich(facts(), dim)),
-        cnt.hourly_failure_rows,
-        store,
-        join_path(checkpoints, "hourly"),
-        available_now,
-    )
-    outputs = srep.PerBatchOutputs(join_path(output_base, "per_batch"))
-    per_batch = srep.start_per_batch_query(
-        srep.read_landed(spark, landed_path),
-        srep.per_batch_handler(dim, outputs, slot_origin, landed=True),
-        join_path(checkpoints, "per_batch"),
-        available_now,
-    )
-    return [landing, daily, hourly, per_batch]
+RETAINED_SCHEMA = "topic string, partition_no bigint, msg_offset bigint, broker_ts timestamp, payload string"
 
 
-def recharge_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report stream end to end; returns the hash store after the whole topic."""
-    base = run_folder(spark, "report-stream")
+def report_stream_restart_job(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
+    """Restart the report stream after a long stop, from its saved positions and on top of the stored counters.
+
+    Partitions without a saved position, or whose next messages are no longer held, start at the earliest held.
+    """
+    base = run_folder(spark, "report-restart")
     store = kv.FolderHashStore(join_path(base, "store"))
-    queries = run_report_stream(
-        spark,
-        lambda: topic_stream(spark, tables_dir),
+    saved = pos.topic_positions(read_table(spark, tables_dir, "saved_positions"), topic)
+    held = read_topic_files(spark, table_path(tables_dir, "retained_topic"), schema=RETAINED_SCHEMA)
+    query = start_report_stream(
+        pos.messages_from(held.where(F.col("topic") == topic), saved),
         dimension(spark, tables_dir),
         store,
-        base,
+        join_path(base, "out"),
+        counters=read_table(spark, tables_dir, "counter_snapshot"),
+        positions=saved,
         available_now=True,
     )
-    for query in queries:
-        srep.run_to_end(query)
+    srep.run_to_end(query)
     return store.current(spark)
 
 
@@ -230,7 +194,10 @@ def main() -> None:
     and optionally ``spark.topuplens.maxOffsetsPerTrigger`` and
     ``spark.topuplens.minPartitions`` for the Kafka source.
     When ``spark.topuplens.commitsTable`` names saved consumer positions, a
-    first start begins from them; later starts resume from the checkpoints.
+    first start begins from them and adds to the counters as they stood there,
+    a table ``(hash_key, field, value)`` at ``spark.topuplens.countersTable``;
+    ``spark.topuplens.topicPartitions`` is the topic's number of partitions.
+    Later starts resume from the checkpoint.
     """
     import functools
 
@@ -244,12 +211,12 @@ def main() -> None:
     topic = conf.get("spark.topuplens.topic", "topup-log")
     max_offsets = int(conf.get("spark.topuplens.maxOffsetsPerTrigger", "0")) or None
     min_partitions = int(conf.get("spark.topuplens.minPartitions", "0")) or None
-    starting = "earliest"
+    starting, positions, counters = "earliest", None, None
     commits = conf.get("spark.topuplens.commitsTable", None)
     if commits:
-        starting = starting_offsets_json(
-            pos.committed_positions(spark.read.parquet(commits)), topic, int(conf.get("spark.topuplens.topicPartitions"))
-        )
+        positions = pos.committed_positions(spark.read.parquet(commits))
+        starting = starting_offsets_json(positions, topic, int(conf.get("spark.topuplens.topicPartitions")))
+        counters = spark.read.parquet(conf.get("spark.topuplens.countersTable"))
     store = kv.ClientHashStore(
         functools.partial(
             kv.RedisHashClient,
@@ -260,21 +227,15 @@ def main() -> None:
     dim = srep.cached_dimension(
         prov.province_dimension(read_province_file(spark, conf.get("spark.topuplens.provinceFile")))
     )
-    run_report_stream(
+    messages = read_kafka_topic(
         spark,
-        lambda: read_kafka_topic(
-            spark,
-            servers,
-            topic,
-            starting_offsets=starting,
-            max_offsets_per_trigger=max_offsets,
-            min_partitions=min_partitions,
-        ),
-        dim,
-        store,
-        conf.get("spark.topuplens.outputDir"),
-        available_now=False,
+        servers,
+        topic,
+        starting_offsets=starting,
+        max_offsets_per_trigger=max_offsets,
+        min_partitions=min_partitions,
     )
+    start_report_stream(messages, dim, store, conf.get("spark.topuplens.outputDir"), counters, positions)
     spark.streams.awaitAnyTermination()
 
 

@@ -9,6 +9,8 @@ landed inputs as ``<name>.parquet``:
   job's input.
 - ``province_lines``: the province file, one row per line ``(line_no, line)``.
 - ``topic_commits``: saved consumer positions.
+- ``retained_topic``, ``saved_positions``: messages the broker still holds after a
+  long stop, and where the report stream had got to.
 
 Notification reports read the topic; request reports read the landed log.
 """
@@ -16,6 +18,7 @@ Notification reports read the topic; request reports read the landed log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topuplens.operators import decode as dec
 from topuplens.operators import facts as fx
@@ -30,6 +33,9 @@ REPORT_DAY = "20260415"
 SUCCESS_TOP_N = 10
 FAILURE_TOP_N = 5
 
+# The topic that carries the top-up log.
+LOG_TOPIC = "topup-log"
+
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "topup_topic").select("partition_no", "msg_offset", "payload")
@@ -210,9 +216,26 @@ def minute_to_hour_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.minute_to_hour_rollup(rep.minute_totals(topic_facts(spark, tables_dir)))
 
 
+def daily_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day: orders and money with each order counted once, and the money that reports count again."""
+    messages = read_table(spark, tables_dir, "topup_topic").select(*fx.TOPIC_KEYS, "broker_ts", "payload")
+    return rep.daily_settlement(fx.notification_facts(dec.decode(messages, "payload"), [*fx.TOPIC_KEYS, "broker_ts"]))
+
+
+def province_failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each province's hourly failure rate against its own previous 24 hours."""
+    return rep.province_failure_trend(named_topic_facts(spark, tables_dir))
+
+
 # Request reports --------------------------------------------------------------
 
 
+def request_outcomes(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
+    """What became of each request of the retained topic; accepted ones that stay open never got a result."""
+    messages = read_table(spark, tables_dir, "retained_topic").where(F.col("topic") == topic).select("payload")
+    return rep.request_outcomes(dec.decode(messages, "payload"))
+
+
 def daily_failure_ranking(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """For one day: provinces by failed requests, with failure percentage."""
     return rep.daily_failure_ranking(named_requests(spark, tables_dir), day)
@@ -251,7 +274,7 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def restart_positions(spark: SparkSession, tables_dir: str, topic: str = "topup-log") -> DataFrame:
+def restart_positions(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
     """Where each partition of a topic would restart after a long stop, with lost and waiting messages."""
     return pos.restart_positions(
         read_table(spark, tables_dir, "retained_topic").select("topic", "partition_no", "msg_offset"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from topuplens.session import path_exists
 
 HASH_COLUMNS = ["hash_key", "field", "value"]
-_WRITES_SCHEMA = "hash_key string, field string, value string, written_us bigint"
+_WRITES_SCHEMA = "hash_key string, field string, value string, version bigint, written_us bigint"
 
 
 class HashClient(Protocol):
@@ -37,12 +37,16 @@ class HashClient(Protocol):
 
 
 class HashStore(Protocol):
-    def write(self, rows: DataFrame) -> None: ...
+    def write(self, rows: DataFrame, version: int = 0) -> None: ...
 
 
-def write_hashes(rows: DataFrame, store: HashStore) -> None:
-    """Set the ``(hash_key, field, value)`` rows in the store."""
-    store.write(rows.select(*HASH_COLUMNS))
+class ReadableHashStore(HashStore, Protocol):
+    def current(self, spark: SparkSession) -> DataFrame: ...
+
+
+def write_hashes(rows: DataFrame, store: HashStore, version: int = 0) -> None:
+    """Set the ``(hash_key, field, value)`` rows in the store; streams give their batch number as ``version``."""
+    store.write(rows.select(*HASH_COLUMNS), version)
 
 
 class ClientHashStore:
@@ -56,7 +60,7 @@ class ClientHashStore:
         self.client_factory = client_factory
         self.batch_fields = batch_fields
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, version: int = 0) -> None:
         factory, batch_fields = self.client_factory, self.batch_fields
 
         def send(partition: Iterable) -> None:
@@ -82,6 +86,8 @@ class ClientHashStore:
 class RedisHashClient:
     """``HashClient`` over a Redis connection (needs the ``redis`` package)."""
 
+    PIPELINE_COMMANDS = 100  # sent together, so that a large partition never waits in memory
+
     def __init__(self, host: str = "localhost", port: int = 6379, db: int = 0, **kwargs):
         import redis
 
@@ -90,6 +96,8 @@ class RedisHashClient:
 
     def hset(self, key: str, mapping: dict[str, str]) -> None:
         self._pipe.hset(key, mapping=mapping)
+        if len(self._pipe) >= self.PIPELINE_COMMANDS:
+            self._pipe.execute()
 
     def close(self) -> None:
         self._pipe.execute()
@@ -99,16 +107,20 @@ class RedisHashClient:
 class FolderHashStore:
     """A hash store kept as JSON files in a folder that all executors can reach.
 
-    Each write appends its rows stamped with the write's start time; the
-    current value of a field is the one from its latest write.
+    Each write appends its rows with their version and the write's start time.
+    The current value of a field has the greatest version; only among equal
+    versions does the clock decide, so a stream that restarts on a machine
+    whose clock is behind still sets its values.
     """
 
     def __init__(self, path: str):
         self.path = path
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, version: int = 0) -> None:
         stamped = rows.select(
-            *HASH_COLUMNS, F.unix_micros(F.current_timestamp()).alias("written_us")
+            *HASH_COLUMNS,
+            F.lit(version).cast("bigint").alias("version"),
+            F.unix_micros(F.current_timestamp()).alias("written_us"),
         )
         stamped.write.mode("append").json(self.path)
 
@@ -119,7 +131,7 @@ class FolderHashStore:
         spark.catalog.refreshByPath(self.path)
         writes = spark.read.schema(_WRITES_SCHEMA).json(self.path)
         return writes.groupBy("hash_key", "field").agg(
-            F.max_by("value", "written_us").alias("value")
+            F.max_by("value", F.struct("version", "written_us")).alias("value")
         )
 
     def compact_to(self, spark: SparkSession, path: str) -> FolderHashStore:

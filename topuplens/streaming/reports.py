@@ -147,7 +147,7 @@ def start_counter_query(
     """Keep key-value hashes current: each batch sets the updated groups' absolute values."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        kv.write_hashes(to_rows(batch), store)
+        kv.write_hashes(to_rows(batch), store, version=epoch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -262,25 +262,18 @@ def per_batch_handler(
     slot_seconds: int = SLOT_SECONDS,
     reports: tuple[str, ...] = ("success", "revenue", "quarantine"),
     on_written: Callable[[int], None] | None = None,
-    landed: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body: decode once, then store each per-batch output.
 
-    The batch holds raw topic messages, or landed decoded rows when
-    ``landed`` is set (see ``land_decoded``). It is cached while the outputs
-    are written and released afterwards. ``on_written(epoch_id)`` runs after
+    The typed batch is cached while the outputs are written and released afterwards. ``on_written(epoch_id)`` runs after
     the writes and before Spark records the batch as done (for metrics or
     alerts).
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        decoded = (batch if landed else dec.decode(batch, "payload")).persist()
+        decoded = typed_messages(batch).persist()
         try:
-            if landed:
-                rejects, facts = rejects_from_landed(decoded), facts_from_landed(decoded)
-            else:
-                rejects = dec.rejected(decoded).select(*TOPIC_KEYS, "payload", "reason")
-                facts = fx.notification_facts(decoded, keys=[*TOPIC_KEYS, "broker_ts"])
+            rejects, facts = rejects_of(decoded), facts_of(decoded)
             if "quarantine" in reports:
                 tbl.write_epoch(rejects, outputs.quarantine, epoch_id)
             facts = facts.withColumn("batch_id", arrival_slot("broker_ts", slot_origin, slot_seconds))
@@ -303,7 +296,9 @@ def start_per_batch_query(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
+    """Run ``handler`` on every batch; ``partitions`` is the width of its shuffles (see ``stream_partitions``)."""
     writer = (
         messages.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
@@ -311,24 +306,18 @@ def start_per_batch_query(
     )
     if name:
         writer = writer.queryName(name)
-    return start_with_partitions(writer, messages.sparkSession)
+    return start_with_partitions(writer, messages.sparkSession, partitions)
 
 
-# Landed decoded messages ---------------------------------------------------------------
+# Decoded batches -----------------------------------------------------------------------
 
-# One row per message of a known service or rejected: its outcome, the fact
-# columns (meaningful for valid notifications) and the raw payload of rejects.
-LANDED_SCHEMA = (
-    "partition_no int, msg_offset bigint, broker_ts timestamp, kind string, reason string, payload string, "
-    "request_id string, day string, hour string, minute string, province_code string, is_success boolean, "
-    "fee decimal(18,2), is_paid boolean, latency_ms bigint"
-)
 
+def typed_messages(messages: DataFrame) -> DataFrame:
+    """Topic messages as compact typed rows, cheap to keep while a batch's outputs are written.
 
-def land_decoded(messages: DataFrame) -> DataFrame:
-    """Decoded topic messages as compact typed rows, for reports to read instead of JSON."""
-    decoded = dec.decode(messages, "payload")
-    return decoded.where(F.col("kind").isNotNull() | F.col("reason").isNotNull()).select(
+    The fact columns are meaningful for valid notifications; only rejected messages keep their payload.
+    """
+    return dec.decode(messages, "payload").select(
         *TOPIC_KEYS,
         "broker_ts",
         "kind",
@@ -338,21 +327,16 @@ def land_decoded(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the landed decoded rows as they are committed."""
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(path)
-
-
-def facts_from_landed(landed: DataFrame) -> DataFrame:
-    """Notification facts (with arrival time) of landed rows."""
-    return landed.where((F.col("kind") == dec.NOTIFICATION) & F.col("reason").isNull()).select(
+def facts_of(typed: DataFrame) -> DataFrame:
+    """Notification facts, with arrival time, of typed messages."""
+    return typed.where((F.col("kind") == dec.NOTIFICATION) & F.col("reason").isNull()).select(
         *TOPIC_KEYS, "broker_ts", *fx.NOTIFICATION_MEASURES
     )
 
 
-def rejects_from_landed(landed: DataFrame) -> DataFrame:
-    """Rejected messages of landed rows, with the raw payload and the reason."""
-    return landed.where(F.col("reason").isNotNull()).select(*TOPIC_KEYS, "payload", "reason")
+def rejects_of(typed: DataFrame) -> DataFrame:
+    """Rejected ones of typed messages, with the raw payload and the reason."""
+    return typed.where(F.col("reason").isNotNull()).select(*TOPIC_KEYS, "payload", "reason")
 
 
 # Resuming from saved positions --------------------------------------------------------
