@@ -78,13 +78,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create a folder (and its parents) on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 def join_path(base: str, *parts: str) -> str:
     """Join path parts for local paths and URIs (``hdfs://``, ``s3a://``) alike."""
     out = base.rstrip("/")
