@@ -195,6 +195,18 @@ def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><title>x</title><p>text", "text"),
+        ("<html><head><meta charset=utf-8><style>p {}</style>\n text <b>bold</b>", "text bold"),
+        ("<head><noscript><img src=a></noscript><bgsound src=b><link href=c><title>x</title></head>text", "text"),
+    ],
+)
+def test_an_open_head_ends_where_content_starts(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_jobs_run_on_the_smallest_tables(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).count()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title iframe object svg canvas audio video datalist".split())
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul menu".split())
@@ -26,6 +26,8 @@ CLOSES = {
 }
 CLOSES = {tag: (frozenset(a.split()), frozenset(b.split())) for tag, (a, b) in CLOSES.items()}
 P, HEAD = frozenset(("p",)), frozenset(("head",))
+#: Elements that may stand in a head. Any other start tag, and any text, ends a head that was left open.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 P_LIMITS = frozenset("button td th caption table object body html".split())
 HIDDEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
@@ -54,7 +56,7 @@ class TreeBuilder(HTMLParser):
             self._close(P, P_LIMITS)
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        if tag == "body":
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._close(HEAD, frozenset())
         if len(self.open) > DEEPEST:  # deeper elements are laid out side by side here
             self.open.pop()
@@ -73,6 +75,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip(" \t\n\r\f"):
+            self._close(HEAD, frozenset())
         self.open[-1][2].append(data)
 
 
