@@ -102,6 +102,20 @@ def test_personal_data_positions(spark):
     assert got[2] == got[3] == got[4] == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The account numbers are made up for the test; they only pass their checksums.
+    german, british, norwegian = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = [
+        (f"é {german} BIC COBADEFFXXX", [german]), (f"{british} USD 500", [british]), (f"{norwegian} {norwegian} {german}", [norwegian, norwegian, german]),
+        (f"NO12 INVOICE {german} A", [german]), (f"{german}X and {german[:-1]} 1 X", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], DOCS)
+    for i, spans in rows(personal_data.find_personal_data(docs)):
+        spans = [s for s in spans if s["kind"] == "iban"]
+        assert [s["text"] for s in spans] == texts[i][1]
+        assert all(texts[i][0][s["start"] : s["end"]] == s["text"] for s in spans)
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = jobs.tokenizer_path()
