@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topuplens.llm import bpe, exact_copies, html_text, jobs, language, mixing, near_duplicates, nearest, personal_data, quality, toxicity
-from topuplens.llm.common import may_be_among
+from topuplens.llm.common import even_sample, may_be_among
 
 DOCS = "doc_id long, text string"
 
@@ -163,6 +163,17 @@ def test_languages_within_and_between_families(spark):
     assert {r["lang_pred"] for r in language.identify_language(odd, language.fit_language_model(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    common = {"en": "the cat and the dog went with them", "de": "der hund und die katze gingen mit ihnen"}
+    made = [(i, f"{common[code]} {i}", code) for i, code in enumerate(["en", "de"] * 2000)]
+    made += [(i, f"le chat et le chien sont avec eux {i}", "fr") for i in range(4000, 4003)]
+    docs = spark.createDataFrame(made, DOCS + ", lang string")
+    model = language.fit_language_model(docs, sample_size=100)
+    assert model.languages == ["de", "en", "fr"]
+    assert language.identify_language(docs, model).where("lang != lang_pred").count() == 0
+    assert 50 < even_sample(docs, "doc_id", "lang", 100).count() < 150
+
+
 def test_quality_and_toxicity_learn_from_labels(spark):
     # The insults are there to be recognised.
     rng = random.Random(3)

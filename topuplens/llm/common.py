@@ -29,6 +29,24 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(SHARES)) < int(SHARES * size / total))
 
 
+def even_sample(rows: DataFrame, key: str, group: str, size: int) -> DataFrame:
+    """About ``size`` rows shared out evenly among the values of ``group``, chosen by a hash of ``key``; all rows if there are fewer.
+
+    Groups smaller than their part are taken whole, and the larger ones share what is left over.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(F.col(group)).count().collect()}
+    if sum(counts.values()) <= size:
+        return rows
+    left, quota = size, 0.0
+    for i, n in enumerate(sorted(counts.values())):
+        quota = left / (len(counts) - i)
+        if n > quota:
+            break
+        left -= n
+    parts = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, int(SHARES * min(1.0, quota / n)))])
+    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(SHARES)) < parts[F.col(group)])
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, size: int) -> DataFrame:
     """Text and label of about ``size`` labelled documents; rows with a null text or label are left out.
 
