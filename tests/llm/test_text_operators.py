@@ -206,6 +206,19 @@ def test_rates_reach_the_targets(spark):
     assert got[1][0] > 60 and got[3][1] > 60 and got[2] == [50, 50]
 
 
+def test_a_rare_domain_reaches_its_target(spark, caplog):
+    made = [(i, "aa bb cc dd " * 500, "x") for i in range(40)] + [(40, "ee ff gg hh " * 5, "y")]
+    docs = spark.createDataFrame(made, DOCS + ", domain string")
+    model = mixing.fit_domains(docs)
+    with caplog.at_level("INFO", jobs.__name__):
+        rates = {r["doc_id"]: r["rate"] for r in jobs.mixing_rates(docs, model).collect()}
+    assert rates[0] == pytest.approx(1, rel=0.02) and rates[40] == pytest.approx(4000**0.3, rel=0.02)
+    assert [(r.levelname, r.args[0]) for r in caplog.records] == [("INFO", "x"), ("INFO", "y")]
+    caplog.clear()
+    jobs.mixing_rates(docs, model, highest=8.0)
+    assert [(r.levelname, r.args[0]) for r in caplog.records if r.levelname == "WARNING"] == [("WARNING", "y")]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -5,6 +5,8 @@ Every function takes the session and the folder and works on all rows and whole
 
 from __future__ import annotations
 
+import logging
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from topuplens.llm.quality import fit_quality_model, quality_score
 from topuplens.llm.toxicity import fit_toxicity_model, toxicity_score
 from topuplens.session import run_folder, table_path
 
+log = logging.getLogger(__name__)
+
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -47,11 +51,13 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing_rates(docs, model)
 
 
-def mixing_rates(docs: DataFrame, model: DomainClassifier, lowest: float = 1.0, highest: float = 8.0) -> DataFrame:
+def mixing_rates(docs: DataFrame, model: DomainClassifier, lowest: float = 1.0, highest: float | None = None) -> DataFrame:
     """doc_id, tokens, posteriors (hundredths for each domain, in name order) and rate.
 
     Targets are the natural shares raised to 0.7. With rates of at least 1 nothing is lost: the token budget is the
-    smallest that gives every domain its target without taking tokens from any.
+    smallest that gives every domain its target without taking tokens from any. Rates go as high as the targets ask,
+    unless ``highest`` bounds them. The tokens wanted and reached are logged for each domain, as a warning where they
+    differ by more than a hundredth.
     """
     folder = run_folder(docs.sparkSession, "memberships")
     domain_posteriors(docs, model).write.parquet(folder)
@@ -61,7 +67,10 @@ def mixing_rates(docs: DataFrame, model: DomainClassifier, lowest: float = 1.0,
     natural = list(members.agg(*[s.alias(f"d{k}") for k, s in enumerate(shares)]).first()) if width else []
     targets = tempered_shares(natural)
     budget = max((n / t for n, t in zip(natural, targets, strict=True) if t), default=0.0) * lowest
-    rate, _ = fit_rates(members, targets, budget, lowest, highest) if sum(targets) else (F.lit(1.0), [])
+    rate, reached = fit_rates(members, targets, budget, lowest, math.inf if highest is None else highest) if sum(targets) else (F.lit(1.0), natural)
+    for domain, target, got in zip(model.domains, targets, reached, strict=True):
+        missed = abs(got - target * budget) > 0.01 * target * budget
+        log.log(logging.WARNING if missed else logging.INFO, "%s: %.0f tokens wanted, %.0f reached", domain, target * budget, got)
     return members.select("doc_id", "tokens", "posteriors", rate.alias("rate"))
 
 

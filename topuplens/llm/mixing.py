@@ -109,7 +109,7 @@ def fit_rates(
     have = list(start)
     for _ in range(steps):
         gap = [w - h / total for w, h in zip(wanted, have, strict=True)]
-        if max(map(abs, gap), default=0.0) < 1e-4:
+        if all(abs(g) < (min(1e-4, 0.01 * w) or 1e-4) for g, w in zip(gap, wanted, strict=True)):
             break
         gaps.append([g / max(m / total, 1e-9) for g, m in zip(gap, start, strict=True)])
         own = cells.withColumn("rate", rate())
