@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.bpe import tokenize
+from topuplens.llm.clusters import cluster_vectors
 from topuplens.llm.common import crc_bucket
 from topuplens.llm.exact_copies import find_copies, split_at_median
+from topuplens.llm.fill_middle import fill_in_middle, restored_text
 from topuplens.llm.html_text import page_text
 from topuplens.llm.language import fit_language_model, identify_language
 from topuplens.llm.mixing import DomainClassifier, domain_posteriors, fit_domains, fit_rates, tempered_shares
 from topuplens.llm.near_duplicates import near_duplicates
 from topuplens.llm.nearest import top_matches
+from topuplens.llm.packing import ID_BYTES, cut_documents, place_pieces
 from topuplens.llm.personal_data import find_personal_data
 from topuplens.llm.quality import fit_quality_model, quality_score
 from topuplens.llm.toxicity import fit_toxicity_model, toxicity_score
@@ -28,15 +31,19 @@ from topuplens.session import run_folder, table_path
 log = logging.getLogger(__name__)
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
+# The token written after every packed document.
+END_OF_DOCUMENT = 2
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def tokenizer_path() -> str:
-    """The vocabulary with word ends in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary, by default the one with word ends, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,3 +151,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = crc_bucket("doc_id", 3) == 1
     model = fit_language_model(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 16 clusters."""
+    return cluster_vectors(read(spark, tables_dir, "embeddings"), clusters=16, rounds=3)
+
+
+def document_fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the output and of the text restored from it."""
+    made = fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256")
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 1,024, with a checksum of the ids."""
+    pieces = cut_documents(read(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), END_OF_DOCUMENT)
+    length = (F.octet_length("tokens") / ID_BYTES).cast("long")
+    return place_pieces(pieces.select("doc_id", "piece", "start", length.alias("length"), F.crc32("tokens").alias("ids_crc32")))
