@@ -28,8 +28,14 @@ REQUEST_IDS = ["202604010117235010000354388392", "20260401011723501", "202604010
 NOTIFY_TIMES = ["20260401011726720", "20260401011726", "2026-04-01 01:17:26.720", "20260431011726720",
                 "20260401011726720x", None, ABSENT]
 CODES = ["100", "012", "", 12, None, ABSENT]
-BROKEN = ["", "   ", "null", "[1,2]", "{", '{"serviceName":"reChargeNotifyReq"', "{}", "not json",
-          '{"serviceName":"sendRechargeReq","bussinessRst":"0000","requestId":"20260401"} tail']
+WHOLE = '{"serviceName":"sendRechargeReq","bussinessRst":"0000","requestId":"20260401"}'
+BROKEN = ["", "   ", "null", "[1,2]", "{", '{"serviceName":"reChargeNotifyReq"', "{}", "not json", WHOLE + " tail",
+          f"{WHOLE}],[{WHOLE}", f"{WHOLE}] }}", f"{WHOLE}] junk {{}}", f"{WHOLE},{WHOLE}", f"{WHOLE},", f"{WHOLE},{{}}",
+          WHOLE.replace('"0000"', "NaN"), WHOLE.replace("}", ',"retMsg":-Infinity}'), WHOLE.replace("}", ',"retMsg":NaN}')]
+
+
+def _no_number(name):
+    raise ValueError(name)
 
 
 @st.composite
@@ -81,7 +87,7 @@ def expected_outcome(line):
     if not (stripped.startswith("{") and stripped.endswith("}")):
         return None, "malformed_json"
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=_no_number)
     except ValueError:
         return None, "malformed_json"
     if not isinstance(obj, dict):
@@ -112,6 +118,12 @@ def expected_outcome(line):
     return kind, None
 
 
+def test_broken_lines_are_rejected(spark):
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(BROKEN)], "line_no int, line string")
+    got = {r.line_no: r.reason for r in dec.decode(df, "line").select("line_no", "reason").collect()}
+    assert got == {i: "missing_service" if line == "{}" else "malformed_json" for i, line in enumerate(BROKEN)}
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(log_line(), min_size=50, max_size=200))
 def test_decoder_matches_the_rules(spark, lines):

@@ -77,7 +77,13 @@ REJECT_REASONS = [
     BAD_NOTIFY_TIME,
 ]
 
-LOG_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in LOG_KEYS])
+# A line is parsed as the first of two array elements. The second, an object with this key, is only found where the
+# parser has read the whole line as one value.
+END_KEY = "endOfLine"
+END_MARK = '{"endOfLine":"1"}'
+
+LOG_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in [*LOG_KEYS, END_KEY]])
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A log key with a bare JSON number, whose digits the JSON reader would
 # rewrite. After a backslash, the key stands inside another text.
@@ -122,7 +128,7 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
     expression runs once per line.
     """
     quoted = F.regexp_replace(F.col(text_col), BARE_NUMBER, r'"$1":"$2"')
-    records = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(LOG_SCHEMA), {"allowSingleQuotes": "false"})
+    records = F.from_json(F.concat(F.lit("["), quoted, F.lit(f",{END_MARK}]")), T.ArrayType(LOG_SCHEMA), JSON_OPTIONS)
     parsed = df.select("*", F.explode(F.array(records)).alias("_records"))
     record = F.get("_records", F.lit(0))
     text = F.trim(F.col(text_col), F.lit(JSON_WHITESPACE))
@@ -132,7 +138,8 @@ def decode(df: DataFrame, text_col: str) -> DataFrame:
         lowered == REQUEST_SERVICE.lower(), F.lit(REQUEST)
     )
     is_object = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
-    malformed = ~(F.coalesce((F.size("_records") == 1) & record.isNotNull(), F.lit(False)) & is_object)
+    is_one = (F.size("_records") == 2) & record.isNotNull() & F.get("_records", F.lit(1))[END_KEY].isNotNull()
+    malformed = ~(F.coalesce(is_one, F.lit(False)) & is_object)
     result = record[RESULT_KEY]
     is_success = F.coalesce(result == F.lit(SUCCESS_CODE), F.lit(False))
 
