@@ -23,6 +23,8 @@ from topuplens.session import join_path, run_folder, table_path
 from topuplens.sinks import kv
 from topuplens.sources.logs import read_table
 from topuplens.streaming import reports as srep
+from topuplens.streaming.daily_books import HOURS_OPEN, DailyBooks, start_daily_books
+from topuplens.streaming.open_requests import open_requests
 from topuplens.streaming.report_job import start_report_stream
 from topuplens.streaming.topic import read_topic_files
 
@@ -167,6 +169,21 @@ def report_stream_restart_job(spark: SparkSession, tables_dir: str, topic: str =
     return store.current(spark)
 
 
+def stream_open_requests(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
+    """Accepted requests of the retained topic that got no notification within 30 minutes."""
+    held = read_topic_files(spark, table_path(tables_dir, "retained_topic"), schema=RETAINED_SCHEMA)
+    return _run_file_sink(spark, open_requests(held.where(F.col("topic") == topic)), "stream-open-requests")
+
+
+def daily_books_job(spark: SparkSession, tables_dir: str, hours_open: int = HOURS_OPEN) -> DataFrame:
+    """Every day's order money after the whole topic, with what was decided after the day's books closed apart."""
+    base = run_folder(spark, "daily-books")
+    store = kv.FolderHashStore(join_path(base, "store"))
+    books = DailyBooks(base, store)
+    srep.run_to_end(start_daily_books(topic_stream(spark, tables_dir), books, hours_open, available_now=True))
+    return books.read(spark, store)
+
+
 def stream_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume the daily overview stream from the saved consumer positions.
 

@@ -56,19 +56,29 @@ def stream_partitions(spark: SparkSession) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, MAX_STREAM_PARTITIONS))
 
 
-def start_with_partitions(writer, spark: SparkSession, partitions: int | None = None):
+# Keeps state on the executors' disks instead of in their memory, for queries that remember every order.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None = None, settings: dict[str, str] | None = None):
     """Start a stream query whose shuffles (and state store) use ``partitions``.
 
     The query copies the session settings when it starts, so the session's
-    own setting is restored right after.
+    own settings are restored right after. ``settings`` are further ones for
+    the query alone.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or stream_partitions(spark)))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions or stream_partitions(spark)), **(settings or {})}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def trigger_args(available_now: bool) -> dict:
