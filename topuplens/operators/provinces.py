@@ -17,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topuplens.functions.timekeys import MINUTE_DIGITS, instant_from_prefix
+from topuplens.operators.as_of import value_as_of
+
 # Name given to facts whose code is unknown, empty or absent ("unknown").
 UNKNOWN_PROVINCE = "未知"
 
@@ -26,7 +29,8 @@ UNKNOWN_PROVINCE = "未知"
 MAX_BROADCAST_CODES = 100_000
 
 
-def _kept_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
+def kept_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
+    """The usable lines of the province file: number, code and name."""
     pieces = F.split(F.col(line_col), " ", -1)
     return (
         lines.select(
@@ -40,7 +44,7 @@ def _kept_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "li
 
 def province_dimension(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
     """One ``(province_code, province)`` per code; the last kept line wins."""
-    return _kept_lines(lines, line_col, line_no_col).groupBy("province_code").agg(
+    return kept_lines(lines, line_col, line_no_col).groupBy("province_code").agg(
         F.max_by("province", "line_no").alias("province")
     )
 
@@ -48,7 +52,7 @@ def province_dimension(lines: DataFrame, line_col: str = "line", line_no_col: st
 def province_code_conflicts(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
     """Codes defined on two or more kept lines, with the number of lines and the winning name."""
     return (
-        _kept_lines(lines, line_col, line_no_col)
+        kept_lines(lines, line_col, line_no_col)
         .groupBy("province_code")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -99,6 +103,17 @@ def attach_province(
     ).drop("_dim_code", "_dim_province")
 
 
+def attach_province_at_request(facts: DataFrame, history: DataFrame, default: str = UNKNOWN_PROVINCE) -> DataFrame:
+    """Add ``province``: the name that the fact's code had in the minute of its request, else ``default``.
+
+    ``history`` holds the dated changes ``(province_code, since, province, turn)``; of changes at one instant, the one
+    with the greatest ``turn`` holds.
+    """
+    timed = facts.withColumn("_requested", instant_from_prefix("request_id", MINUTE_DIGITS))
+    named = value_as_of(timed, history, key="province_code", at="_requested", since="since", value="province", turn=F.col("turn"))
+    return named.withColumn("province", F.coalesce("province", F.lit(default))).drop("_requested")
+
+
 def unknown_province_codes(facts: DataFrame, dimension: DataFrame, code_col: str = "province_code") -> DataFrame:
     """Codes of facts that match no dimension code, with the number of facts for each.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_TYPE, percent, round_half_up
-from topuplens.functions.timekeys import HOUR_DIGITS, instant_from_prefix
+from topuplens.functions.timekeys import HOUR_DIGITS, INSTANT_DIGITS, instant_from_prefix, latency_ms
 from topuplens.operators.decode import REQUEST, valid_records
 
 SUCCESS_RATE_DIGITS = 1
@@ -266,6 +266,38 @@ def daily_settlement(facts: DataFrame) -> DataFrame:
     )
 
 
+# Shares of a day's orders, in thousandths, whose greatest delay is reported.
+LAG_SHARES = {"lag_50_ms": 500, "lag_99_ms": 990, "lag_999_ms": 999}
+
+
+def order_settlement_lag(facts: DataFrame) -> DataFrame:
+    """Per request day: how long after the request its orders' money was settled, as exact shares of the orders.
+
+    An order is settled by its first successful notification to arrive (``broker_ts``). ``lag_99_ms`` is the least lag
+    that at least 99 percent of the day's orders do not exceed, and so on.
+
+    Lags are counted by minute first. Only the minutes that hold one of the wanted ranks are then looked into by
+    millisecond, so no task sorts a whole day of orders.
+    """
+    first = facts.where("is_success").groupBy("day", "request_id").agg(F.min("broker_ts").alias("_settled"))
+    lag = latency_ms(instant_from_prefix("request_id", INSTANT_DIGITS), "_settled")
+    lags = first.groupBy("day", lag.alias("_lag")).agg(_count().alias("_n")).withColumn("_minute", F.floor(F.col("_lag") / 60_000))
+    minutes = lags.groupBy("day", "_minute").agg(F.sum("_n").alias("_n"), F.max("_lag").alias("_max"))
+    day = Window.partitionBy("day")
+    upto = lambda window: F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = minutes.select(
+        "day", "_minute", (upto(day.orderBy("_minute")) - F.col("_n")).alias("_before"), F.col("_n").alias("_within"),
+        F.sum("_n").over(day).alias("orders"), F.max("_max").over(day).alias("lag_max_ms"),
+    )
+    ranks = {name: F.ceil(F.col("orders") * F.lit(share) / 1000) for name, share in LAG_SHARES.items()}
+    wanted = [(r > F.col("_before")) & (r <= F.col("_before") + F.col("_within")) for r in ranks.values()]
+    held = lags.join(placed.where(wanted[0] | wanted[1] | wanted[2]), ["day", "_minute"])
+    reached = held.withColumn("_rank", F.col("_before") + upto(Window.partitionBy("day", "_minute").orderBy("_lag")))
+    return reached.groupBy("day", "orders", "lag_max_ms").agg(
+        *[F.min(F.when(F.col("_rank") >= r, F.col("_lag"))).alias(name) for name, r in ranks.items()]
+    ).select("day", "orders", *LAG_SHARES, "lag_max_ms")
+
+
 def province_failure_trend(facts: DataFrame, hours: int = 24) -> DataFrame:
     """Per request hour and province: the failure rate beside that of the province's ``hours`` clock hours before.
 

@@ -452,3 +452,78 @@ _PENDING = """(
   WHERE h.topic = 'topup-log' AND h.msg_offset >= coalesce(s.next_offset, 0)) pending"""
 
 RESTARTED_COUNTERS_SQL = KV_COUNTER_UPSERT_SQL.replace(" FROM topup_topic\n", f" FROM {_PENDING}\n")
+
+# Orders ---------------------------------------------------------------------------
+
+_ORDERS = "WITH" + _TOPIC_ARRIVALS + """,
+orders AS (
+  SELECT request_id, left(request_id, 8) AS day, broker_ts, fee_amount AS fee, epoch_ms(broker_ts) - epoch_ms(request_ts) AS lag
+  FROM decoded WHERE kind = 'notification' AND reason IS NULL AND is_success
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY broker_ts, partition_no, msg_offset) = 1
+)"""
+
+ORDER_SETTLEMENT_LAG_SQL = _ORDERS + """,
+ranked AS (
+  SELECT day, lag, row_number() OVER (PARTITION BY day ORDER BY lag) AS nth, count(*) OVER (PARTITION BY day) AS orders FROM orders
+)
+SELECT day, orders, min(lag) FILTER (WHERE 2 * nth >= orders) AS lag_50_ms, min(lag) FILTER (WHERE 100 * nth >= 99 * orders) AS lag_99_ms,
+       min(lag) FILTER (WHERE 1000 * nth >= 999 * orders) AS lag_999_ms, max(lag) AS lag_max_ms
+FROM ranked GROUP BY day, orders"""
+
+DAILY_BOOKS_SQL = _ORDERS + """,
+dated AS (SELECT *, broker_ts >= timezone('UTC', strptime(day, '%Y%m%d') + INTERVAL 48 HOUR) AS late FROM orders)
+SELECT day, count(*) FILTER (WHERE NOT late) AS orders, coalesce(sum(fee) FILTER (WHERE NOT late), 0)::DECIMAL(18,2) AS money,
+       count(*) FILTER (WHERE late) AS late_orders, coalesce(sum(fee) FILTER (WHERE late), 0)::DECIMAL(18,2) AS late_money
+FROM dated GROUP BY day"""
+
+OPEN_REQUESTS_SQL = "WITH" + _decoded(_RETAINED, "payload", "partition_no, msg_offset, broker_ts") + """
+SELECT partition_no, msg_offset, request_id, province_code, broker_ts AS arrived_at
+FROM decoded r
+WHERE kind = 'request' AND reason IS NULL AND is_success
+  AND (SELECT max(broker_ts) FROM retained_topic WHERE topic = 'topup-log') > broker_ts + INTERVAL 30 MINUTE
+  AND NOT EXISTS (SELECT 1 FROM decoded n WHERE n.kind = 'notification' AND n.reason IS NULL AND n.request_id = r.request_id
+                  AND n.broker_ts BETWEEN r.broker_ts - INTERVAL 30 MINUTE AND r.broker_ts + INTERVAL 30 MINUTE)"""
+
+# Failures -------------------------------------------------------------------------
+
+FAILURE_OUTAGES_SQL = TOPIC_FACTS_CTE + """,
+minutes AS (SELECT province, minute, bool_or(is_success) AS up FROM named GROUP BY ALL),
+down AS (
+  SELECT province, minute, (SELECT min(minute) FROM minutes u WHERE u.up AND u.province = m.province AND u.minute > m.minute) AS back_minute
+  FROM minutes m WHERE NOT up
+)
+SELECT d.province, min(d.minute) AS start_minute, max(d.minute) AS end_minute, count(DISTINCT n.request_id) AS lost_orders, back_minute
+FROM down d JOIN named n ON n.province = d.province AND n.minute = d.minute
+GROUP BY d.province, back_minute HAVING count(DISTINCT n.request_id) >= 3"""
+
+FAILURE_RATE_SHIFTS_SQL = TOPIC_FACTS_CTE + """,
+hours AS (SELECT province, hour, count(*) AS n, count(*) FILTER (WHERE NOT is_success) AS f FROM named GROUP BY ALL),
+sums AS (
+  SELECT h.province, h.hour, sum(e.n) FILTER (WHERE e.hour <= h.hour) AS n1, sum(e.f) FILTER (WHERE e.hour <= h.hour) AS f1,
+    sum(e.n) AS n, sum(e.f) AS f, min(e.hour) FILTER (WHERE e.hour > h.hour) AS shift_hour
+  FROM hours h JOIN hours e ON e.province = h.province GROUP BY ALL
+),
+best AS (
+  SELECT *, abs(f1 * n - f * n1) AS excess FROM sums WHERE f1 * n <> f * n1
+  QUALIFY row_number() OVER (PARTITION BY province ORDER BY abs(f1 * n - f * n1) DESC, hour) = 1
+)
+SELECT province, shift_hour, f1 / n1 * 100 AS rate_before, (f - f1) / (n - n1) * 100 AS rate_after,
+       excess::DOUBLE / n / sqrt(n * (f / n) * (1 - f / n)) AS strength
+FROM best"""
+
+FAILURE_TABLE_AUDIT_SQL = "WITH ranking AS (" + DAILY_FAILURE_RANKING_ALL_DAYS_SQL + """),
+days AS (SELECT day, province FROM ranking UNION SELECT time, city FROM fail_topn)
+SELECT * FROM (
+  SELECT d.day, d.province, (SELECT count(*) FROM fail_topn f WHERE f.time = d.day AND f.city = d.province) AS stored_rows,
+    (SELECT count(*) FROM fail_topn f WHERE f.time = d.day AND f.city = d.province
+      AND NOT coalesce(f.failnumber = r.failures AND f.failrate = r.failure_rate, false)) AS wrong_rows, r.failures, r.failure_rate
+  FROM days d LEFT JOIN ranking r ON r.day = d.day AND r.province = d.province)
+WHERE stored_rows <> 1 OR wrong_rows > 0"""
+
+REFRESHED_RANKINGS_SQL = LOG_REQUESTS_CTE.replace("left(request_id, 8) AS day,", "DISTINCT file_name, line_no, left(request_id, 8) AS day,") + f""",
+totals AS (
+  SELECT day, province, count(*) AS total, count(*) FILTER (WHERE NOT is_success) AS failures FROM named_requests GROUP BY ALL
+)
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY failures DESC, province))::INTEGER AS rank, province, failures,
+       {_rate("failures", "total", 2)} AS failure_rate, (SELECT max(file_name) FROM requests r WHERE r.day = t.day) AS newest_file
+FROM totals t"""

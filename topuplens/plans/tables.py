@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from topuplens.operators import decode as dec
 from topuplens.operators import facts as fx
+from topuplens.operators import failures as fail
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
 from topuplens.operators import quality as qual
@@ -216,10 +217,20 @@ def minute_to_hour_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.minute_to_hour_rollup(rep.minute_totals(topic_facts(spark, tables_dir)))
 
 
+def arrival_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notification facts with their arrival time."""
+    messages = read_table(spark, tables_dir, "topup_topic").select(*fx.TOPIC_KEYS, "broker_ts", "payload")
+    return fx.notification_facts(dec.decode(messages, "payload"), [*fx.TOPIC_KEYS, "broker_ts"])
+
+
 def daily_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request day: orders and money with each order counted once, and the money that reports count again."""
-    messages = read_table(spark, tables_dir, "topup_topic").select(*fx.TOPIC_KEYS, "broker_ts", "payload")
-    return rep.daily_settlement(fx.notification_facts(dec.decode(messages, "payload"), [*fx.TOPIC_KEYS, "broker_ts"]))
+    return rep.daily_settlement(arrival_facts(spark, tables_dir))
+
+
+def order_settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day: how long after the request an order's money can still change."""
+    return rep.order_settlement_lag(arrival_facts(spark, tables_dir))
 
 
 def province_failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,9 +238,24 @@ def province_failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.province_failure_trend(named_topic_facts(spark, tables_dir))
 
 
+def failure_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which every top-up of a province failed."""
+    return fail.failure_outages(named_topic_facts(spark, tables_dir))
+
+
+def failure_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each province, the hour from which its failure rate lay at another level."""
+    return fail.failure_rate_shifts(named_topic_facts(spark, tables_dir))
+
+
 # Request reports --------------------------------------------------------------
 
 
+def failure_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the stored failure table ``fail_topn`` that are missing, repeated or no longer match the log."""
+    return fail.failure_table_audit(read_table(spark, tables_dir, "fail_topn"), daily_failure_ranking_all_days(spark, tables_dir))
+
+
 def request_outcomes(spark: SparkSession, tables_dir: str, topic: str = LOG_TOPIC) -> DataFrame:
     """What became of each request of the retained topic; accepted ones that stay open never got a result."""
     messages = read_table(spark, tables_dir, "retained_topic").where(F.col("topic") == topic).select("payload")
