@@ -31,8 +31,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Blanks for str.split() that are ordinary characters for the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 GROUP_BYTES = 1 << 21
+# Bounds of what a task remembers: about 150 MB in all.
 CACHED_WORDS = 300_000
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -126,6 +127,11 @@ class Tokenizer:
             at -= sizes[at]
         return ids[::-1]
 
+    def forget(self) -> None:
+        """Release what was remembered of the texts encoded so far."""
+        for held in (self.cache, self.older, self.fits):
+            held.clear()
+
     def _keep(self, word: str, ids: bytes) -> bytes:
         """Remember a word's ids; when the cache is full, the words not met since the last time are forgotten."""
         if len(word) <= 64:
@@ -167,7 +173,7 @@ _LOADED: dict[int, Tokenizer] = {}
 
 
 def load(source: str) -> Tokenizer:
-    """The tokenizer of a JSON text, kept for the life of the process."""
+    """The tokenizer of a JSON text, kept for the life of the process. Tasks let it forget their texts as they end."""
     key = hash(source)
     if key not in _LOADED:
         _LOADED.clear()
@@ -192,14 +198,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(shared.value)
         names = pa.array(tokenizer.names, pa.string())
-        for batch in batches:
-            bounds = byte_view(batch.column(column))[1]
-            for first, end in row_groups(bounds, GROUP_BYTES):
-                part = batch.slice(first, end - first)
-                coded = [tokenizer.encode(t.as_py() or "") for t in part.column(column)]
-                offsets = pa.array(np.concatenate(([0], np.cumsum([len(c) // 4 for c in coded]))), pa.int32())
-                flat = pa.array(np.frombuffer(b"".join(coded), np.int32))
-                decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(flat)), " ")
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, flat), decoded], schema.fieldNames())
+        try:
+            for batch in batches:
+                bounds = byte_view(batch.column(column))[1]
+                for first, end in row_groups(bounds, GROUP_BYTES):
+                    part = batch.slice(first, end - first)
+                    coded = [tokenizer.encode(t.as_py() or "") for t in part.column(column)]
+                    offsets = pa.array(np.concatenate(([0], np.cumsum([len(c) // 4 for c in coded]))), pa.int32())
+                    flat = pa.array(np.frombuffer(b"".join(coded), np.int32))
+                    decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(flat)), " ")
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, flat), decoded], schema.fieldNames())
+        finally:
+            tokenizer.forget()
 
     return carried.mapInArrow(run, schema)
