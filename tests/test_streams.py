@@ -15,7 +15,6 @@ from topuplens.operators import decode as dec
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
 from topuplens.sinks import kv
-from topuplens.streaming import report_job
 from topuplens.streaming import reports as srep
 from topuplens.streaming.report_job import ReportTables, start_report_stream
 from topuplens.streaming.topic import read_topic_files
@@ -183,13 +182,13 @@ def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
     base = os.path.join(scratch, "job")
     failed = []
 
-    def fail_second_batch_once(batch_id):
-        if batch_id == 1 and not failed:
-            failed.append(batch_id)
+    def fail_second_batch_once(query, batch_id):
+        if batch_id == 1 and query not in failed:
+            failed.append(query)
             raise RuntimeError("made-up failure after the write")
 
     def run():
-        srep.run_to_end(start_report_stream(
+        srep.run_to_end(*start_report_stream(
             read_topic_files(spark, source), dim, store, base, available_now=True, on_written=fail_second_batch_once
         ))
 
@@ -199,6 +198,7 @@ def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
     with pytest.raises(Exception, match="made-up failure"):
         run()
     run()
+    assert sorted(failed) == ["counters", "tables"]
     assert {tuple(r) for r in store.current(spark).collect()} == _stored_in_hashes()
     out = ReportTables(base)
     rejects = spark.read.parquet(out.rejects).collect()
@@ -210,13 +210,12 @@ def test_report_stream_job_end_to_end(spark, topic, dim, scratch):
         mine = ranking.where(F.col("batch_id") == batch_id).drop("batch_id")
         assert [r["rank"] for r in mine.orderBy("rank").collect()] == list(range(1, mine.count() + 1))
     assert ranking.agg(F.sum("total")).first()[0] == sum(r[1] for r in fx_log.DAILY_OVERVIEW)
-    assert {tuple(r) for r in out.positions(spark, 1).collect()} == {
+    assert {tuple(r) for r in out.positions(spark).collect()} == {
         tuple(r) for r in topic.groupBy("partition_no").agg(F.max("msg_offset") + 1).collect()
     }
 
 
-def test_restart_adds_to_what_was_counted_before(spark, topic, dim, scratch, monkeypatch):
-    monkeypatch.setattr(report_job, "BATCHES_PER_COPY", 2)  # so that copies of the counters are taken on the way
+def test_restart_adds_to_what_was_counted_before(spark, topic, dim, scratch):
     cut = 4
     facts = prov.attach_province(srep.stream_facts(topic.where(F.col("msg_offset") < cut)), dim)
     counted = os.path.join(scratch, "counted")
@@ -231,8 +230,7 @@ def test_restart_adds_to_what_was_counted_before(spark, topic, dim, scratch, mon
         if start == 6:  # this batch arrives while the job is stopped
             continue
         messages = pos.messages_from(read_topic_files(spark, source, max_files_per_trigger=1), positions)
-        query = start_report_stream(messages, dim, store, base, spark.read.parquet(counted), positions, available_now=True)
-        srep.run_to_end(query)
+        srep.run_to_end(*start_report_stream(messages, dim, store, base, spark.read.parquet(counted), positions, available_now=True))
     assert {tuple(r) for r in store.current(spark).collect()} == _stored_in_hashes()
 
 

@@ -64,6 +64,25 @@ def counter_rows(named_facts: DataFrame) -> DataFrame:
     return _summed(amounts)
 
 
+def running_counters(named_facts: DataFrame) -> DataFrame:
+    """Measures per day (``province`` is null) and per hour and province, in one aggregation that a stream can keep."""
+    keys = F.array(
+        F.struct(F.col("day").alias("hash_key"), F.lit(None).cast("string").alias("province")),
+        F.struct(F.col("hour").alias("hash_key"), F.col("province").alias("province")),
+    )
+    measures = named_facts.select(F.inline(keys), "is_success", "fee", "latency_ms")
+    return measures.groupBy("hash_key", "province").agg(
+        F.count("*").alias("total"), F.count_if("is_success").alias("success"), F.sum("fee").alias("money"), F.sum("latency_ms").alias("latency_ms")
+    )
+
+
+def running_counter_rows(totals: DataFrame) -> DataFrame:
+    """Rows of ``running_counters`` as hash fields: four for a day, the failures for an hour and province."""
+    days = totals.where("province is null").withColumnRenamed("hash_key", "day")
+    hours = totals.where("province is not null").select(F.col("hash_key").alias("hour"), "province", (F.col("total") - F.col("success")).alias("failures"))
+    return daily_counter_rows(days).unionByName(hourly_failure_rows(hours))
+
+
 def _is_money() -> Column:
     return (F.col("field") == F.lit(MONEY_FIELD)) & (F.length("hash_key") == DAY_KEY_LENGTH)
 

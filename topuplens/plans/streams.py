@@ -137,10 +137,10 @@ def recharge_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report stream end to end; returns the hash store after the whole topic."""
     base = run_folder(spark, "report-stream")
     store = kv.FolderHashStore(join_path(base, "store"))
-    query = start_report_stream(
+    queries = start_report_stream(
         topic_stream(spark, tables_dir), dimension(spark, tables_dir), store, join_path(base, "out"), available_now=True
     )
-    srep.run_to_end(query)
+    srep.run_to_end(*queries)
     return store.current(spark)
 
 
@@ -156,7 +156,7 @@ def report_stream_restart_job(spark: SparkSession, tables_dir: str, topic: str =
     store = kv.FolderHashStore(join_path(base, "store"))
     saved = pos.topic_positions(read_table(spark, tables_dir, "saved_positions"), topic)
     held = read_topic_files(spark, table_path(tables_dir, "retained_topic"), schema=RETAINED_SCHEMA)
-    query = start_report_stream(
+    queries = start_report_stream(
         pos.messages_from(held.where(F.col("topic") == topic), saved),
         dimension(spark, tables_dir),
         store,
@@ -165,7 +165,7 @@ def report_stream_restart_job(spark: SparkSession, tables_dir: str, topic: str =
         positions=saved,
         available_now=True,
     )
-    srep.run_to_end(query)
+    srep.run_to_end(*queries)
     return store.current(spark)
 
 

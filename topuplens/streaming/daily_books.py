@@ -32,19 +32,7 @@ TOTALS = ["orders", "money", "late_orders", "late_money"]
 BOOKS_SCHEMA = "day string, orders bigint, money decimal(18,2)"
 
 # Groups of orders that are looked through one at a time within a batch. A group holds a small part of the batch.
-ORDER_GROUPS = 4096
-
-
-def _earliest(rows: pa.Table) -> pa.Table:
-    """The first message to arrive of each order."""
-    rows = rows.sort_by([(c, "ascending") for c in ARRIVAL])
-    ids = rows["request_id"].combine_chunks().dictionary_encode()
-    return rows.take(np.unique(ids.indices.to_numpy(), return_index=True)[1])
-
-
-def _earliest_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _earliest(pa.Table.from_batches([batch])).to_batches()
+ORDER_GROUPS = 512
 
 
 def new_orders(messages: DataFrame) -> DataFrame:
@@ -53,11 +41,23 @@ def new_orders(messages: DataFrame) -> DataFrame:
     The stream must come in order of arrival. Within a micro-batch the earliest notification of an order is picked
     first, so the result does not depend on how the stream is divided.
     """
+
+    # Defined here so that executors need not have this package.
+    def earliest(rows: pa.Table) -> pa.Table:
+        """The first message to arrive of each order."""
+        rows = rows.sort_by([(c, "ascending") for c in ARRIVAL])
+        ids = rows["request_id"].combine_chunks().dictionary_encode()
+        return rows.take(np.unique(ids.indices.to_numpy(), return_index=True)[1])
+
+    def earliest_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from earliest(pa.Table.from_batches([batch])).to_batches()
+
     facts = srep.facts_of(srep.typed_messages(messages)).where("is_success")
     rows = facts.select("request_id", "day", "fee", F.unix_micros("broker_ts").alias("arrived_us"), F.col("partition_no").cast("int"), "msg_offset")
-    fewer = rows.mapInArrow(_earliest_of_batches, ORDER_SCHEMA)  # an id repeated over and over is not gathered in one task
+    fewer = rows.mapInArrow(earliest_of_batches, ORDER_SCHEMA)  # an id repeated over and over is not gathered in one task
     group = F.pmod(F.xxhash64("request_id"), F.lit(ORDER_GROUPS))
-    orders = fewer.groupBy(group).applyInArrow(_earliest, ORDER_SCHEMA).dropDuplicates(["request_id"])
+    orders = fewer.groupBy(group).applyInArrow(earliest, ORDER_SCHEMA).dropDuplicates(["request_id"])
     return orders.select("request_id", "day", "fee", F.timestamp_micros("arrived_us").alias("broker_ts"))
 
 

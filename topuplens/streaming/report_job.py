@@ -1,14 +1,11 @@
-"""The report stream: one query that keeps counters, reports, rejects and positions current.
+"""The report stream: counters, per-batch reports, rejects and positions, kept current by two queries.
 
-Each batch is decoded once. Its handler then
+- The **counters** query adds up the notifications of each day, and of each hour and province, in Spark's streaming
+  state. After a batch it sets the changed counters in the hash store, on top of those that stood there at the start.
+- The **tables** query stores each batch's province success ranking, hourly revenue, rejected messages and next
+  positions as finished rows under the batch's own number.
 
-1. adds the batch's day and hour-province counts to the counters as they stood before it,
-2. stores the batch's province success ranking, hourly revenue and rejected messages as finished rows,
-3. sets the changed counters in the hash store,
-4. saves the next position of every partition.
-
-All of it is computed from the batch and from what earlier batches stored, and goes to folders of the batch's own
-number. A batch that Spark runs again after a failure therefore replaces its own rows and counts nothing twice.
+Both write absolute values or replace their batch's rows, so a batch that Spark runs again counts nothing twice.
 """
 
 from __future__ import annotations
@@ -27,18 +24,13 @@ from topuplens.sinks import kv
 from topuplens.streaming import reports as srep
 
 COUNTERS_SCHEMA = "hash_key string, field string, value string"
-POSITIONS_SCHEMA = "partition_no bigint, next_offset bigint"
-
-# Batches between full copies of the counters; a batch reads one copy and the changes after it.
-BATCHES_PER_COPY = 50
+POSITIONS_SCHEMA = "partition_no bigint, next_offset bigint, batch_id int"
 
 
 class ReportTables:
     """What the report stream stores under one folder.
 
-    ``ranking``, ``revenue`` and ``rejects`` are plain Parquet tables partitioned by ``batch_id``. Counters are kept
-    as the changes of each batch, with a full copy every ``BATCHES_PER_COPY`` batches; positions as one row per
-    partition after each batch.
+    ``ranking``, ``revenue``, ``rejects`` and the positions are plain Parquet tables partitioned by ``batch_id``.
     """
 
     def __init__(self, base: str):
@@ -46,70 +38,49 @@ class ReportTables:
         self.ranking = join_path(base, "success_ranking")
         self.revenue = join_path(base, "hourly_revenue")
         self.rejects = join_path(base, "rejects")
-
-    def _copy(self, number: int) -> str:
-        return join_path(self.base, "counters", f"copy-{number}")
-
-    def _changes(self, batch_id: int) -> str:
-        return join_path(self.base, "counters", f"batch-{batch_id}")
-
-    def _positions(self, batch_id: int) -> str:
-        return join_path(self.base, "positions", f"after-{batch_id}")
+        self.positions_path = join_path(base, "positions")
+        self.starting = join_path(base, "starting_counters")
 
     def start(self, spark: SparkSession, counters: DataFrame | None, positions: DataFrame | None, store: kv.HashStore) -> None:
-        """Keep a fixed copy of the counters and positions that the first batch continues from.
+        """Keep a fixed copy of the counters and positions that the job begins with.
 
         Later starts find it complete and change nothing.
         """
-        if path_exists(spark, join_path(self._positions(-1), "_SUCCESS")):
+        if path_exists(spark, join_path(self.starting, "_SUCCESS")):
             return
+        if positions is not None:
+            saved = positions.select(F.col("partition_no").cast("bigint"), "next_offset")
+            saved.write.mode("overwrite").parquet(join_path(self.positions_path, "batch_id=-1"))
         known = spark.createDataFrame([], COUNTERS_SCHEMA)
         if counters is not None:
-            known = cnt.merge_counters(counters, known)
-        known.write.mode("overwrite").parquet(self._copy(0))
-        kv.write_hashes(spark.read.schema(COUNTERS_SCHEMA).parquet(self._copy(0)), store, version=-1)
-        saved = positions if positions is not None else spark.createDataFrame([], POSITIONS_SCHEMA)
-        saved.select(F.col("partition_no").cast("bigint"), "next_offset").write.mode("overwrite").parquet(self._positions(-1))
-
-    def positions(self, spark: SparkSession, batch_id: int = -1) -> DataFrame:
-        """Next offset of each partition after a batch; -1 means before the first."""
-        return spark.read.schema(POSITIONS_SCHEMA).parquet(self._positions(batch_id))
-
-    def save_positions(self, batch: DataFrame, batch_id: int) -> None:
-        """Partitions without new messages keep their position."""
-        read = batch.select(F.col("partition_no").cast("bigint"), (F.col("msg_offset") + 1).alias("next_offset"))
-        known = self.positions(batch.sparkSession, batch_id - 1).unionByName(read)
-        latest = known.groupBy("partition_no").agg(F.max("next_offset").alias("next_offset"))
-        latest.repartition(1).write.mode("overwrite").parquet(self._positions(batch_id))
-
-    def counters_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The counters as all batches before ``batch_id`` left them."""
-        number, since = divmod(batch_id, BATCHES_PER_COPY)
-        if number and not since:
-            self._latest(spark, number - 1, batch_id).write.mode("overwrite").parquet(self._copy(number))
-        return self._latest(spark, number, batch_id)
-
-    def _latest(self, spark: SparkSession, number: int, batch_id: int) -> DataFrame:
-        known = spark.read.schema(COUNTERS_SCHEMA).parquet(self._copy(number)).withColumn("batch_id", F.lit(-1))
-        changes = [self._changes(n) for n in range(number * BATCHES_PER_COPY, batch_id)]
-        if not changes:
-            return known.drop("batch_id")
-        known = known.unionByName(spark.read.schema(f"{COUNTERS_SCHEMA}, batch_id int").parquet(*changes))
-        return known.groupBy("hash_key", "field").agg(F.max_by("value", "batch_id").alias("value"))
-
-    def add_counters(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's counters to the earlier ones; returns the changed fields with their new values."""
-        spark = new.sparkSession
-        changed = cnt.merge_counters(self.counters_before(spark, batch_id), new, changed_only=True)
-        changed.withColumn("batch_id", F.lit(batch_id)).repartition(1).write.mode("overwrite").parquet(self._changes(batch_id))
-        return spark.read.schema(COUNTERS_SCHEMA).parquet(self._changes(batch_id))
-
-
-def report_handler(
-    dimension: DataFrame, store: kv.HashStore, out: ReportTables, on_written: Callable[[int], None] | None = None
-) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function; ``on_written(batch_id)`` runs before Spark records the batch as done."""
+            known = cnt.merge_counters(counters, known).persist()
+            kv.write_hashes(known, store, version=-1)
+        known.write.mode("overwrite").parquet(self.starting)
+        known.unpersist()
+
+    def starting_counters(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(COUNTERS_SCHEMA).parquet(self.starting)
+
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """Next offset of each partition, after all batches stored so far."""
+        if not path_exists(spark, self.positions_path):
+            return spark.createDataFrame([], POSITIONS_SCHEMA).drop("batch_id")
+        spark.catalog.refreshByPath(self.positions_path)
+        stored = spark.read.schema(POSITIONS_SCHEMA).parquet(self.positions_path)
+        return stored.groupBy("partition_no").agg(F.max("next_offset").alias("next_offset"))
+
+
+def counters_handler(starting: DataFrame, store: kv.HashStore) -> Callable[[DataFrame, int], None]:
+    """Sets the counters that a batch changed: what the stream counted so far, on top of ``starting``."""
+
+    def handle(totals: DataFrame, batch_id: int) -> None:
+        changed = cnt.merge_counters(starting, cnt.running_counter_rows(totals), changed_only=True)
+        kv.write_hashes(changed, store, version=batch_id)
+
+    return handle
+
 
+def tables_handler(dimension: DataFrame, out: ReportTables) -> Callable[[DataFrame, int], None]:
     def put(rows: DataFrame, path: str, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
 
@@ -117,16 +88,13 @@ def report_handler(
         decoded = srep.typed_messages(batch).persist()
         try:
             named = prov.attach_province(srep.facts_of(decoded), dimension)
-            changed = out.add_counters(cnt.counter_rows(named), batch_id)
             put(rep.province_success_ranking(named).repartition(1), out.ranking, batch_id)
             put(rep.hourly_revenue(named).repartition(1), out.revenue, batch_id)
             put(srep.rejects_of(decoded), out.rejects, batch_id)
-            kv.write_hashes(changed, store, version=batch_id)
-            out.save_positions(decoded, batch_id)
+            read = decoded.groupBy(F.col("partition_no").cast("bigint")).agg((F.max("msg_offset") + 1).alias("next_offset"))
+            put(read.repartition(1), out.positions_path, batch_id)
         finally:
             decoded.unpersist()
-        if on_written is not None:
-            on_written(batch_id)
 
     return handle
 
@@ -140,16 +108,32 @@ def start_report_stream(
     positions: DataFrame | None = None,
     available_now: bool = False,
     partitions: int | None = None,
-    on_written: Callable[[int], None] | None = None,
-) -> StreamingQuery:
-    """Start the report stream, or continue it from its checkpoint under ``output_base``.
+    on_written: Callable[[str, int], None] | None = None,
+) -> list[StreamingQuery]:
+    """Start the report stream's two queries, or continue them from their checkpoints under ``output_base``.
 
     ``counters`` are the hash fields ``(hash_key, field, value)`` as they stood at ``positions``, the next offset of
-    each partition; the first start adds to them. ``messages`` must begin there too (``messages_from`` for files,
-    ``starting_offsets_json`` for Kafka). ``partitions`` is the width of the batches' shuffles. Refreshes every
-    5 seconds, or reads what is there and stops with ``available_now``.
+    each partition; the job adds to them. ``messages`` must begin there too (``messages_from`` for files,
+    ``starting_offsets_json`` for Kafka). ``partitions`` is the width of the shuffles and of the counters' state.
+    Refreshes every 5 seconds, or reads what is there and stops with ``available_now``. ``on_written(query, batch_id)``
+    runs after the writes of ``counters`` or ``tables`` and before Spark records the batch as done.
     """
     out = ReportTables(output_base)
-    out.start(messages.sparkSession, counters, positions, store)
-    handler = report_handler(dimension, store, out, on_written)
-    return srep.start_per_batch_query(messages, handler, join_path(output_base, "checkpoint"), available_now, partitions=partitions)
+    spark = messages.sparkSession
+    out.start(spark, counters, positions, store)
+    starting = out.starting_counters(spark).cache()
+
+    def told(name: str, handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            handler(batch, batch_id)
+            if on_written is not None:
+                on_written(name, batch_id)
+
+        return handle
+
+    totals = cnt.running_counters(srep.enrich(srep.stream_facts(messages), dimension))
+    each = {"counters": (totals, "update", counters_handler(starting, store)), "tables": (messages, "append", tables_handler(dimension, out))}
+    return [
+        srep.start_per_batch_query(rows, told(name, handler), join_path(output_base, "checkpoint", name), available_now, partitions=partitions, output_mode=mode)
+        for name, (rows, mode, handler) in each.items()
+    ]

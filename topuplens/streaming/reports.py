@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -297,10 +298,12 @@ def start_per_batch_query(
     available_now: bool = True,
     name: str | None = None,
     partitions: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``handler`` on every batch; ``partitions`` is the width of its shuffles (see ``stream_partitions``)."""
     writer = (
-        messages.writeStream.option("checkpointLocation", checkpoint)
+        messages.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(**trigger_args(available_now))
     )
@@ -439,11 +442,15 @@ def enriched_notifications(messages: DataFrame, dimension: DataFrame) -> DataFra
     )
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for an ``availableNow`` query to drain its input, and surface its error."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-    error = query.exception()
-    if error is not None:
-        raise error
+def run_to_end(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for ``availableNow`` queries to drain their input, and surface the first error."""
+    errors = []
+    for query in queries:
+        try:
+            query.awaitTermination(timeout_s)
+        except StreamingQueryException as error:
+            errors.append(error)
+        if query.isActive:
+            query.stop()
+    if errors:
+        raise errors[0]
