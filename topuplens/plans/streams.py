@@ -19,7 +19,7 @@ from topuplens.operators import counters as cnt
 from topuplens.operators import positions as pos
 from topuplens.operators import provinces as prov
 from topuplens.plans.tables import LOG_TOPIC
-from topuplens.session import join_path, run_folder, table_path
+from topuplens.session import join_path, path_exists, run_folder, table_path
 from topuplens.sinks import kv
 from topuplens.sources.logs import read_table
 from topuplens.streaming import reports as srep
@@ -228,12 +228,16 @@ def main() -> None:
     topic = conf.get("spark.topuplens.topic", "topup-log")
     max_offsets = int(conf.get("spark.topuplens.maxOffsetsPerTrigger", "0")) or None
     min_partitions = int(conf.get("spark.topuplens.minPartitions", "0")) or None
-    starting, positions, counters = "earliest", None, None
+    starting, positions, counters, options = "earliest", None, None, None
     commits = conf.get("spark.topuplens.commitsTable", None)
     if commits:
         positions = pos.committed_positions(spark.read.parquet(commits))
         starting = starting_offsets_json(positions, topic, int(conf.get("spark.topuplens.topicPartitions")))
         counters = spark.read.parquet(conf.get("spark.topuplens.countersTable"))
+        if not path_exists(spark, join_path(conf.get("spark.topuplens.outputDir"), "checkpoint")):
+            # Kafka may have dropped what comes next after a saved position. The first start then begins with the
+            # earliest message it holds; later ones stop when messages that were still unread are lost.
+            options = {"failOnDataLoss": "false"}
     store = kv.ClientHashStore(
         functools.partial(
             kv.RedisHashClient,
@@ -249,6 +253,7 @@ def main() -> None:
         servers,
         topic,
         starting_offsets=starting,
+        options=options,
         max_offsets_per_trigger=max_offsets,
         min_partitions=min_partitions,
     )

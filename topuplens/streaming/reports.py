@@ -14,8 +14,8 @@ Two kinds of stream report exist:
   the messages of one batch. A batch is an arrival slot: whole
   ``slot_seconds`` (an hour by default) of broker time counted from
   ``slot_origin``. Each micro-batch stores its partial counts per slot under
-  its own epoch, replacing an earlier attempt of the same epoch, and the
-  report adds the partials of a slot together. The result is the same
+  its own epoch, replacing an earlier attempt of the same epoch, and stores
+  the finished reports of the slots it touched anew. The result is the same
   however the engine splits the stream into micro-batches and however often
   a batch is retried.
 
@@ -219,38 +219,63 @@ SUCCESS_PARTIALS_SCHEMA = (
 REVENUE_PARTIALS_SCHEMA = (
     "batch_id bigint, hour string, paid_count bigint, money decimal(18,2), epoch_id bigint, slot_block bigint"
 )
+SUCCESS_RANKING_SCHEMA = "batch_id bigint, rank int, province string, total bigint, success_rate double"
+HOURLY_REVENUE_SCHEMA = "batch_id bigint, hour string, paid_count bigint, money decimal(18,2)"
 QUARANTINE_SCHEMA = "partition_no int, msg_offset bigint, payload string, reason string"
 
 
 class PerBatchOutputs:
-    """Folders of the per-batch job's tables."""
+    """The per-batch job's tables: finished reports by slot, and the partial counts that they are made of.
+
+    Both are stored by blocks of slots. Each micro-batch adds its partial counts, then replaces the reports of the
+    blocks it touched.
+    """
 
     def __init__(self, base: str):
         self.base = base
         self.success = join_path(base, "success_partials")
         self.revenue = join_path(base, "revenue_partials")
+        self.success_report = join_path(base, "success_ranking")
+        self.revenue_report = join_path(base, "hourly_revenue")
         self.quarantine = join_path(base, "quarantine")
 
-    def _partials(self, spark: SparkSession, path: str, schema: str, batch_ids) -> DataFrame:
+    def store_success(self, partials: DataFrame, epoch_id: int) -> None:
+        tbl.write_slot_epoch(partials, self.success, epoch_id)
+        self._finish(partials.sparkSession, self.success, SUCCESS_PARTIALS_SCHEMA, epoch_id, per_batch_success_ranking, self.success_report)
+
+    def store_revenue(self, partials: DataFrame, epoch_id: int) -> None:
+        tbl.write_slot_epoch(partials, self.revenue, epoch_id)
+        self._finish(partials.sparkSession, self.revenue, REVENUE_PARTIALS_SCHEMA, epoch_id, per_batch_hourly_revenue, self.revenue_report)
+
+    @staticmethod
+    def _finish(spark: SparkSession, path: str, schema: str, epoch_id: int, report: Callable[[DataFrame], DataFrame], out: str) -> None:
+        """Replace the reports of the blocks that a micro-batch touched."""
+        spark.catalog.refreshByPath(path)
+        partials = spark.read.schema(schema).parquet(path)
+        blocks = [r["slot_block"] for r in partials.where(F.col("epoch_id") == epoch_id).select("slot_block").distinct().collect()]
+        if blocks:
+            rows = report(partials.where(F.col("slot_block").isin(blocks)))
+            tbl.replace_partition(rows.withColumn("slot_block", tbl.slot_block("batch_id")).repartition(1), out, "slot_block")
+
+    @staticmethod
+    def _reports(spark: SparkSession, path: str, schema: str, batch_ids) -> DataFrame:
         if not path_exists(spark, path):
             return spark.createDataFrame([], schema)
         spark.catalog.refreshByPath(path)
-        partials = spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(f"{schema}, slot_block bigint").parquet(path)
         if batch_ids is not None:
             ids = [int(b) for b in batch_ids]
             blocks = sorted({b // tbl.SLOTS_PER_BLOCK for b in ids})
-            partials = partials.where(F.col("slot_block").isin(blocks) & F.col("batch_id").isin(ids))
-        return partials
+            rows = rows.where(F.col("slot_block").isin(blocks) & F.col("batch_id").isin(ids))
+        return rows.drop("slot_block")
 
     def success_ranking(self, spark: SparkSession, batch_ids=None) -> DataFrame:
         """The ranking of every batch, or of the given batches (reading only their folders)."""
-        partials = self._partials(spark, self.success, SUCCESS_PARTIALS_SCHEMA, batch_ids)
-        return per_batch_success_ranking(partials.drop("slot_block", "epoch_id"))
+        return self._reports(spark, self.success_report, SUCCESS_RANKING_SCHEMA, batch_ids)
 
     def hourly_revenue(self, spark: SparkSession, batch_ids=None) -> DataFrame:
         """Hourly revenue of every batch, or of the given batches."""
-        partials = self._partials(spark, self.revenue, REVENUE_PARTIALS_SCHEMA, batch_ids)
-        return per_batch_hourly_revenue(partials.drop("slot_block", "epoch_id"))
+        return self._reports(spark, self.revenue_report, HOURLY_REVENUE_SCHEMA, batch_ids)
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         return tbl.read_epochs(spark, self.quarantine, QUARANTINE_SCHEMA).drop("epoch_id")
@@ -280,9 +305,9 @@ def per_batch_handler(
             facts = facts.withColumn("batch_id", arrival_slot("broker_ts", slot_origin, slot_seconds))
             if "success" in reports:
                 named = prov.attach_province(facts, dimension)
-                tbl.write_slot_epoch(success_partials(named), outputs.success, epoch_id)
+                outputs.store_success(success_partials(named), epoch_id)
             if "revenue" in reports:
-                tbl.write_slot_epoch(revenue_partials(facts), outputs.revenue, epoch_id)
+                outputs.store_revenue(revenue_partials(facts), epoch_id)
         finally:
             decoded.unpersist()
         if on_written is not None:
