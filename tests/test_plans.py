@@ -105,3 +105,9 @@ def test_lookup_falls_back_to_a_shuffle_join_above_the_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert got == sorted(map(tuple, small.collect()))
+
+
+def test_first_messages_are_found_without_sorting(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for report in (tb.daily_settlement, tb.redelivered_messages):
+        assert "SortAggregate" not in report(spark, folder)._jdf.queryExecution().executedPlan().toString()

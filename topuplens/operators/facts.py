@@ -9,7 +9,7 @@ messages count again, as the reports count them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.functions.numbers import MONEY_TYPE
@@ -19,6 +19,10 @@ from topuplens.operators.decode import NOTIFICATION, REQUEST, valid_records
 TOPIC_KEYS = ["partition_no", "msg_offset"]
 LINE_KEYS = ["file_name", "line_no"]
 
+# Decimal digits kept for each part of a message's place in the order of arrival.
+ARRIVAL_DIGITS = {"unix_micros(broker_ts)": 16, "partition_no": 7, "msg_offset": 15}
+TOPIC_DIGITS = {"partition_no": 19, "msg_offset": 19}
+
 NOTIFICATION_MEASURES = [
     "request_id",
     "day",
@@ -32,6 +36,14 @@ NOTIFICATION_MEASURES = [
 ]
 
 
+def place_number(digits: dict[str, int]) -> Column:
+    """One number that sorts like the given expressions, whole numbers from 0, in turn.
+
+    The minimum of a number is kept in a hash table; that of a struct would make Spark sort all rows.
+    """
+    return F.concat(*[F.lpad(F.expr(part).cast("string"), width, "0") for part, width in digits.items()]).cast("decimal(38,0)")
+
+
 def notification_fact_columns() -> list:
     """The fact columns of a decoded notification (meaningful for valid ones)."""
     fee = F.when(F.col("is_success"), F.col("fee_amount")).otherwise(F.lit(0).cast(MONEY_TYPE))

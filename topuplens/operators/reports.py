@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.numbers import MONEY_TYPE, percent, round_half_up
 from topuplens.functions.timekeys import HOUR_DIGITS, INSTANT_DIGITS, instant_from_prefix, latency_ms
 from topuplens.operators.decode import REQUEST, valid_records
+from topuplens.operators.facts import ARRIVAL_DIGITS, place_number
 
 SUCCESS_RATE_DIGITS = 1
 FAILURE_RATE_DIGITS = 2
@@ -113,6 +114,41 @@ def daily_province_overview(facts: DataFrame) -> DataFrame:
     )
 
 
+# The groups of the subtotals report, by the name of their level.
+SUBTOTAL_LEVELS = {
+    "hour, province": ["hour", "province"],
+    "hour": ["hour"],
+    "day, province": ["day", "province"],
+    "day": ["day"],
+    "province": ["province"],
+    "all": [],
+}
+
+
+def report_subtotals(facts: DataFrame) -> DataFrame:
+    """The notification measures at every level from an hour in a province up to the grand total, from one pass.
+
+    ``level`` names the columns that a row is about; the others are null. Facts are added up per hour and province
+    first, so only those few rows are repeated for the higher levels.
+    """
+    finest = facts.groupBy("day", "hour", "province").agg(
+        _count().alias("total"), _count_if(F.col("is_success")).alias("success"), _money_sum().alias("money"), F.sum("latency_ms").alias("latency_ms")
+    )
+    keys = ["day", "hour", "province"]
+    totals = finest.groupingSets([[F.col(k) for k in group] for group in SUBTOTAL_LEVELS.values()], *keys).agg(
+        F.grouping_id(*keys).alias("_level"),
+        F.sum("total").cast("bigint").alias("total"),
+        F.sum("success").cast("bigint").alias("success"),
+        (F.sum("total") - F.sum("success")).cast("bigint").alias("failures"),
+        _money_sum("money").alias("money"),
+        F.sum("latency_ms").cast("bigint").alias("latency_ms"),
+    )
+    # Spark numbers a group by the keys it leaves out, the last one counting 1.
+    number = lambda group: sum(1 << i for i, key in enumerate(reversed(keys)) if key not in group)
+    names = F.create_map(*[F.lit(x) for name, group in SUBTOTAL_LEVELS.items() for x in (number(group), name)])
+    return totals.select(names[F.col("_level").cast("int")].alias("level"), *keys, "total", "success", "failures", "money", "latency_ms")
+
+
 def _success_ranking(facts: DataFrame, by: list[str]) -> DataFrame:
     agg = facts.groupBy(*by, "province").agg(
         _count().alias("total"),
@@ -257,7 +293,7 @@ def daily_settlement(facts: DataFrame) -> DataFrame:
     An order is one request id; its fee is that of its first successful notification to arrive. ``facts`` carry
     ``broker_ts`` and their topic position.
     """
-    first_fee = F.min_by("fee", F.struct("broker_ts", "partition_no", "msg_offset"))
+    first_fee = F.min_by("fee", place_number(ARRIVAL_DIGITS))
     orders = facts.where("is_success").groupBy("request_id", "day").agg(first_fee.alias("fee"), _money_sum().alias("_all"))
     return orders.groupBy("day").agg(
         _count().alias("orders"),

@@ -90,7 +90,7 @@ def run_city_day_job(
     location, day = parse_args(args)
     work = work_folder or run_folder(spark, "city-day")
     decoded = dec.decode(read_landed_log(spark, location), "line").select(
-        "file_name", "line_no", "line", "kind", "reason", "request_id", "province_code", "is_success"
+        "file_name", "line_no", F.when(dec.is_rejected(), F.col("line")).alias("line"), "kind", "reason", "request_id", "province_code", "is_success"
     )
     decoded = decoded.persist()
     try:

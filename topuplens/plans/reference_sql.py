@@ -453,6 +453,20 @@ _PENDING = """(
 
 RESTARTED_COUNTERS_SQL = KV_COUNTER_UPSERT_SQL.replace(" FROM topup_topic\n", f" FROM {_PENDING}\n")
 
+# Subtotals --------------------------------------------------------------------------
+
+_MEASURES = """count(*)::BIGINT AS total, count(*) FILTER (WHERE is_success)::BIGINT AS success,
+  count(*) FILTER (WHERE NOT is_success)::BIGINT AS failures, sum(fee)::DECIMAL(18,2) AS money, sum(latency_ms)::BIGINT AS latency_ms
+FROM named"""
+
+REPORT_SUBTOTALS_SQL = TOPIC_FACTS_CTE + f"""
+SELECT 'hour, province' AS level, NULL AS day, hour, province, {_MEASURES} GROUP BY hour, province
+UNION ALL SELECT 'hour', NULL, hour, NULL, {_MEASURES} GROUP BY hour
+UNION ALL SELECT 'day, province', day, NULL, province, {_MEASURES} GROUP BY day, province
+UNION ALL SELECT 'day', day, NULL, NULL, {_MEASURES} GROUP BY day
+UNION ALL SELECT 'province', NULL, NULL, province, {_MEASURES} GROUP BY province
+UNION ALL SELECT 'all', NULL, NULL, NULL, {_MEASURES} HAVING count(*) > 0"""
+
 # Orders ---------------------------------------------------------------------------
 
 _ORDERS = "WITH" + _TOPIC_ARRIVALS + """,

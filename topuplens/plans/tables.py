@@ -182,6 +182,11 @@ def daily_province_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.daily_province_overview(named_topic_facts(spark, tables_dir))
 
 
+def report_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notification measures by hour, day and province, with all subtotals and the grand total."""
+    return rep.report_subtotals(named_topic_facts(spark, tables_dir))
+
+
 def province_success_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provinces by notification volume, with success percentage."""
     return rep.province_success_ranking(named_topic_facts(spark, tables_dir))

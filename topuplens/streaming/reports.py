@@ -101,6 +101,7 @@ def start_changelog_query(
     name: str | None = None,
     keys: list[str] | None = None,
     snapshot_every: int | None = SNAPSHOT_EVERY,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Write the groups each batch updates to an epoch-keyed changelog table.
 
@@ -123,7 +124,7 @@ def start_changelog_query(
     )
     if name:
         writer = writer.queryName(name)
-    return start_with_partitions(writer, aggregated.sparkSession)
+    return start_with_partitions(writer, aggregated.sparkSession, partitions)
 
 
 def current_totals(
@@ -144,6 +145,7 @@ def start_counter_query(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep key-value hashes current: each batch sets the updated groups' absolute values."""
 
@@ -158,7 +160,7 @@ def start_counter_query(
     )
     if name:
         writer = writer.queryName(name)
-    return start_with_partitions(writer, aggregated.sparkSession)
+    return start_with_partitions(writer, aggregated.sparkSession, partitions)
 
 
 # Per-batch reports ----------------------------------------------------------------
@@ -428,6 +430,7 @@ def start_file_sink(
     available_now: bool = True,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to files, exactly once (Spark's file sink commit log)."""
     writer = (
@@ -439,7 +442,7 @@ def start_file_sink(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return start_with_partitions(writer, rows.sparkSession)
+    return start_with_partitions(writer, rows.sparkSession, partitions)
 
 
 def landed_records(messages: DataFrame) -> DataFrame:
