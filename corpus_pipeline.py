@@ -26,14 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def _without_marked(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """The documents that ``marked`` keeps; its verdicts are stored first, since they are read twice."""
+    """The documents that ``marked`` keeps; its verdicts are stored first, since they are read twice.
+
+    Rows that share a doc_id stay or go together: they stay if any of them is kept. Rows without one stay.
+    """
     folder = run_folder(docs.sparkSession, "dropped")
-    marked.where("not kept").select("doc_id").write.parquet(folder)
+    marked.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id").write.parquet(folder)
     return without(docs, "doc_id", docs.sparkSession.read.parquet(folder))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the largest doc_id."""
+    """Of documents with equal texts, keep the one with the largest doc_id. Null texts count as empty."""
     return _without_marked(docs, find_copies(*split_at_median(docs)))
 
 
@@ -55,7 +58,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document, with the digest of the text that they decode to."""
+    """The token ids of every row, with the digest of the text that they decode to. Null texts give no ids."""
     coded = tokenize(docs.select("doc_id", "lang", "source", "text"), jobs.tokenizer_path())
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
