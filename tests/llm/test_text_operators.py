@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topuplens.llm import bpe, exact_copies, html_text, jobs, language, mixing, near_duplicates, nearest, personal_data, quality, toxicity
-from topuplens.llm.common import even_sample, may_be_among
+from topuplens.llm.common import even_sample, join_uneven, may_be_among, within_bytes
 
 DOCS = "doc_id long, text string"
 
@@ -56,6 +56,56 @@ def test_groups_larger_than_a_block_are_joined(spark, monkeypatch):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_a_chain_of_texts_sends_each_a_bounded_number_of_times(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    sent, join_cells = [], near_duplicates._join_cells
+
+    def counting(cells, joiner, percent):
+        if joiner is near_duplicates._join_similar:
+            sent.append(cells.count())
+        return join_cells(cells, joiner, percent)
+
+    monkeypatch.setattr(near_duplicates, "_join_cells", counting)
+    # Every text shares most words with its neighbours and none with those further on; one link is missing.
+    texts = [" ".join(f"w{n}" for n in range(8 * i, 8 * i + 100)) for i in range(300) if not 150 <= i < 155]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: 0 if i < 150 else 150 for i in range(295)}
+    assert len(sent) > 1 and sum(sent) < 40 * len(texts)
+
+
+def test_rows_without_a_key_have_no_component(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (None, None), (4, None), (5, "")], DOCS)
+    got = near_duplicates.near_duplicates(docs)
+    assert sorted(rows(got), key=str) == sorted([(None, 1, None, True), (3, 1, 3, True), (None, 0, None, True), (4, 0, 4, True), (5, 0, 5, True)], key=str)
+
+
+def test_uneven_joins_equal_plain_ones(spark):
+    made = spark.createDataFrame([(i, "often" if i % 3 else f"k{i % 1500}") for i in range(6000)] + [(-1, None)], "id long, name string")
+    facts = made.where("name != 'k3'").groupBy("name").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    columns = ["name", "id", "n", "last"]
+    got = join_uneven(made, facts, ["name"], "n").select(columns)
+    assert sorted(rows(got), key=str) == sorted(rows(made.join(facts, "name", "left").select(columns)), key=str)
+
+
+def test_a_batch_reads_the_snapshots_texts_only_for_its_copies(spark, tmp_path):
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], DOCS)
+    exact_copies.index_snapshot(old, str(tmp_path / "index"))
+    unreadable = old.withColumn("text", F.raise_error(F.lit("read")).cast("string"))
+    new = spark.createDataFrame([(4, "c"), (5, "c"), (6, "d")], DOCS)
+    got = exact_copies.find_copies_in_batch(unreadable, str(tmp_path / "index"), new).drop("text_sha256")
+    assert sorted(rows(got)) == [(1, 1, 1, True), (2, 3, 2, False), (3, 3, 2, True), (4, 5, 2, False), (5, 5, 2, True), (6, 6, 1, True)]
+    again = spark.createDataFrame([(7, "b"), (8, "e")], DOCS)
+    got = exact_copies.find_copies_in_batch(old, str(tmp_path / "index"), again).drop("text_sha256")
+    assert sorted(rows(got)) == [(1, 1, 1, True), (2, 7, 3, False), (3, 7, 3, False), (7, 7, 3, True), (8, 8, 1, True)]
+
+
+def test_samples_are_bounded_in_bytes(spark):
+    texts = [(i, "é" * i) for i in range(1, 11)] + [(11, None)]
+    held = within_bytes(spark.createDataFrame(texts, DOCS), "text", 31)
+    assert sorted(r["doc_id"] for r in held.collect()) == [1, 2, 3, 4, 5]
+    assert within_bytes(spark.createDataFrame([], DOCS), "text").collect() == []
+
+
 def test_exact_copies(spark):
     texts = [(1, "a"), (2, None), (3, "b"), (4, "a"), (5, ""), (6, "c"), (7, "a"), (None, "c"), (8, "A")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts], DOCS + ", digest string")

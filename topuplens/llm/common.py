@@ -8,9 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from topuplens.session import run_folder
+
 SHARES = 1_000_000_000
+SAMPLE_BYTES = 1 << 27
+MOST_FREQUENT = 1000
 
 
 def crc_bucket(key: str, buckets: int) -> Column:
@@ -47,13 +52,30 @@ def even_sample(rows: DataFrame, key: str, group: str, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(SHARES)) < parts[F.col(group)])
 
 
+def within_bytes(sample: DataFrame, text: str, most_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """The shortest texts of a sample that together have at most ``most_bytes``, so that they fit into one process.
+
+    The sample is stored first, so its source is read once. Null texts go.
+    """
+    folder = run_folder(sample.sparkSession, "sample")
+    sample.where(F.col(text).isNotNull()).write.parquet(folder)
+    rows = sample.sparkSession.read.schema(sample.schema).parquet(folder)
+    size = F.octet_length(text)
+    sums = rows.groupBy(size.alias("size")).agg(F.sum(size.cast("long")).alias("bytes"))
+    up_to = F.sum("bytes").over(W.orderBy("size").rowsBetween(W.unboundedPreceding, 0))
+    longest = sums.select("size", up_to.alias("bytes")).where(F.col("bytes") <= most_bytes).agg(F.max("size")).first()[0]
+    return rows.where(size <= F.lit(longest))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, size: int) -> DataFrame:
     """Text and label of about ``size`` labelled documents; rows with a null text or label are left out.
 
-    The sample is drawn from the labels, so only the chosen keys, a bounded number, are sent to the documents.
+    The sample is drawn from the labels, so only the chosen keys, a bounded number, are sent to the documents. A
+    document with several label rows counts once for each. Of very long texts, only the shortest are taken (see
+    ``within_bytes``).
     """
     chosen = bounded_sample(labels.where(F.col(label).isNotNull()).select(key, label), key, size)
-    return docs.select(key, text).join(F.broadcast(chosen), key).where(F.col(text).isNotNull()).select(text, label)
+    return within_bytes(docs.select(key, text).join(F.broadcast(chosen), key).select(text, label), text)
 
 
 def with_fields(docs: DataFrame, value: Column, names: list[str]) -> DataFrame:
@@ -131,3 +153,15 @@ def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """``rows`` whose key is not in ``dropped``; only rows that may be in it are moved for the comparison."""
     maybe, others = may_be_among(rows, key, dropped)
     return maybe.join(dropped.select(key), key, "left_anti").select(rows.columns).union(others)
+
+
+def join_uneven(rows: DataFrame, facts: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Left join of ``rows`` with ``facts``, which has one row for each key and the number of its rows in ``count``.
+
+    Keys with over a thousandth of all rows are fewer than a thousand: their facts are sent to the tasks, and only
+    the rows of other keys are moved. Both tables are read twice, so they should be stored.
+    """
+    least = rows.count() // MOST_FREQUENT
+    often = F.broadcast(facts.where(F.col(count) > least))
+    seldom = rows.join(often.select(keys), keys, "left_anti").join(facts.where(F.col(count) <= least), keys, "left")
+    return rows.join(often, keys).unionByName(seldom)

@@ -1,7 +1,7 @@
 """Exact duplicate texts of a new batch against an immutable snapshot, and within both.
 
 The snapshot's digests lie in static binary-fuse filters of about one byte
-per digest. A batch's digests are screened there first: most are new and need
+per digest, stored once and used for every later batch. A batch's digests are screened there first: most are new and need
 no further look. The positives are joined with the snapshot's exact buckets,
 and wherever a digest occurs more than once, the texts themselves are compared
 before their rows count as copies.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topuplens.llm.common import may_be_among
+from topuplens.llm.common import join_uneven, may_be_among
 from topuplens.session import run_folder
 
 DIGESTS_PER_FILTER = 100_000
@@ -103,38 +103,62 @@ def screen(digests: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
     return own.groupBy("part").cogroup(filters.groupBy("part")).applyInArrow(check, "digest string, hash long")
 
 
-def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For every row of both tables: key, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+def _digested(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """id, body (null texts are empty) and digest."""
+    return texts.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("body")).withColumn("digest", F.sha2("body", 256))
 
-    Texts are equal when identical; null counts as empty. Of equal texts the row with the largest key stays. Rows
-    that repeat both key and text stay or go together. A null key stays only if no equal text has a key.
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _compare_texts(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``keep_id`` and ``group_size`` for the digests in ``repeated``, and a few others, after a look at the texts.
+
+    Equal texts are merged where they lie, so one with many copies is sent a few times only.
     """
-    spark = snapshot.sparkSession
-    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    texts = snapshot.select(F.col(f"`{key}`").alias("id"), body.alias("body"), F.lit(True).alias("old")).unionByName(
-        batch.select(F.col(f"`{key}`").alias("id"), body.alias("body"), F.lit(False).alias("old"))
-    )
-    texts = texts.withColumn("digest", F.sha2("body", 256))
-    folder = run_folder(spark, "exact-copies")
-    texts.select("id", "old", "digest").write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-
-    counted = rows.groupBy("digest", "old").agg(F.count("*").alias("n")).withColumn("hash", F.xxhash64("digest"))
-    counted.write.parquet(f"{folder}/digests")
-    counted = spark.read.parquet(f"{folder}/digests")
-    stored, fresh = counted.where("old"), counted.where("not old")
-    parts = math.ceil(counted.count() / DIGESTS_PER_FILTER) or 1
-    suspects = screen(fresh, snapshot_filters(stored, parts), parts)
-    in_both = suspects.join(stored, "digest", "left_semi").select("digest")
-    in_both.unionByName(counted.where("n > 1").select("digest")).distinct().write.parquet(f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-
-    # Byte check: equal texts are merged where they lie, so a text with many copies is sent a few times only.
-    suspected = may_be_among(texts, "digest", repeated)[0]
-    same = suspected.join(repeated, "digest", "left_semi").groupBy("digest", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    same = may_be_among(texts, "digest", repeated)[0].groupBy("digest", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = same.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count("*").alias("texts"))
     groups = groups.withColumn("texts", F.when(F.col("texts") > 1, F.raise_error(F.lit("different texts share a SHA-256 digest"))).otherwise(1))
-    named = rows.join(groups.where("texts = 1"), "digest", "left")
+    return groups.where("texts = 1").drop("texts")
+
+
+def index_snapshot(snapshot: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> None:
+    """Store in a new ``folder`` what later batches need of an immutable snapshot.
+
+    These are the digest of every row, the size and kept key of each group of equal texts, and the filters.
+    """
+    texts = _digested(snapshot, key, text)
+    rows = _stored(texts.select("id", "digest"), f"{folder}/rows")
+    counted = _stored(rows.groupBy("digest").agg(F.count("*").alias("n")).withColumn("hash", F.xxhash64("digest")), f"{folder}/digests")
+    repeated = counted.where("n > 1").select("digest")
+    _compare_texts(texts, repeated).join(repeated, "digest", "left_semi").write.parquet(f"{folder}/copies")
+    snapshot_filters(counted, _parts(counted)).write.parquet(f"{folder}/filters")
+
+
+def _parts(digests: DataFrame) -> int:
+    return math.ceil(digests.count() / DIGESTS_PER_FILTER) or 1
+
+
+def find_copies_in_batch(snapshot: DataFrame, index: str, batch: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``find_copies`` for a batch and a snapshot that ``index_snapshot`` has stored in ``index``.
+
+    The snapshot's texts are read only if one of its digests occurs in the batch.
+    """
+    spark = batch.sparkSession
+    old, digests, copies, filters = (spark.read.parquet(f"{index}/{name}") for name in ("rows", "digests", "copies", "filters"))
+    folder = run_folder(spark, "exact-copies")
+    texts = _digested(batch, key, text)
+    rows = _stored(texts.select("id", "digest"), f"{folder}/rows")
+    fresh = _stored(rows.groupBy("digest").agg(F.count("*").alias("n")).withColumn("hash", F.xxhash64("digest")), f"{folder}/digests")
+    suspects = screen(fresh, filters, _parts(digests))
+    known = _stored(suspects.join(digests, "digest", "left_semi").select("digest"), f"{folder}/known")
+
+    repeated = _stored(fresh.where("n > 1").select("digest").unionByName(known).distinct(), f"{folder}/repeated")
+    found = _compare_texts(texts if known.isEmpty() else texts.unionByName(_digested(snapshot, key, text)), repeated)
+    groups = _stored(found.join(repeated, "digest", "left_semi").unionByName(copies.join(known, "digest", "left_anti")), f"{folder}/groups")
+    named = join_uneven(rows.unionByName(old), groups, ["digest"], "group_size")
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return named.select(
         F.col("id").alias(key), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -142,6 +166,17 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     )
 
 
+def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """For every row of both tables: key, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    Texts are equal when identical; null counts as empty. Of equal texts the row with the largest key stays. Rows
+    that repeat both key and text stay or go together. A null key stays only if no equal text has a key.
+    """
+    index = run_folder(snapshot.sparkSession, "snapshot")
+    index_snapshot(snapshot, index, key, text)
+    return find_copies_in_batch(snapshot, index, batch, key, text)
+
+
 def split_at_median(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """An older and a newer half of a table whose keys grow with time; rows without a key count as new."""
     middle = docs.agg(F.percentile_approx(F.col(f"`{key}`"), 0.5)).first()[0]

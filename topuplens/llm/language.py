@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topuplens.llm.common import byte_view, even_sample, logistic, row_groups, span_sums, with_fields
+from topuplens.llm.common import byte_view, even_sample, logistic, row_groups, span_sums, with_fields, within_bytes
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -93,10 +93,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from about ``sample_size`` rows that have both a text and a language, with an equal part for each language.
 
+    Of very long texts, only the shortest are taken, so the sample is bounded in bytes too.
+
     Without any such row the model knows no language and answers ``und``.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    rows = even_sample(known, key, lang, sample_size).select(text, lang).toArrow()
+    rows = within_bytes(even_sample(known, key, lang, sample_size).select(text, lang), text).toArrow()
     names = np.array(rows[lang].to_pylist(), dtype=object)
     languages = sorted(set(names.tolist()))
     x = trigram_shares(*byte_view(rows[text])) if len(names) else np.zeros((0, 1 << BIN_BITS), np.float32)

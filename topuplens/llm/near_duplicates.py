@@ -9,8 +9,9 @@
 
 Groups are compared in blocks of bounded size, first around one common
 document, so a group with many similar members costs in proportion to their
-number. Only members that this leaves apart meet the other blocks. Tasks return
-links that span what they found, never all pairs.
+number. Only members that this leaves apart meet the other blocks, or, where they
+are many, the members that share a band with them. Tasks return links that span
+what they found, never all pairs.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topuplens.llm import shingles as sh
-from topuplens.llm.common import byte_view, may_be_among
+from topuplens.llm.common import byte_view, join_uneven, may_be_among
 from topuplens.llm.components import connected_components
 from topuplens.session import run_folder
 
@@ -32,6 +33,7 @@ BATCH = 32
 MISS = 1e-5
 BLOCK_ROWS = 600
 BLOCK_SHINGLES = 400_000
+MOST_SIDES = 4
 PERCENT = 75
 
 
@@ -151,32 +153,79 @@ def _join_cells(cells: DataFrame, joiner: Joiner, percent: int) -> DataFrame:
     return sorted_cells.mapInArrow(run, "group long, id long, leader long, blocks long, to long")
 
 
-def link_groups(rows: DataFrame, payloads: DataFrame, joiner: Joiner, percent: int, folder: str) -> DataFrame:
-    """Links (``a``, ``b``) that connect what is similar within each group.
+def _links(joined: DataFrame) -> DataFrame:
+    return joined.select(F.col("id").alias("a"), F.col("to").alias("b")).where("a != b")
+
+
+def _everywhere() -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("id"), F.col("blocks"))
+
 
-    ``rows`` has group, id, leader (the group's smallest id) and blocks; ``payloads`` has id and payload. Each block
-    is compared within itself and with the leader. Rows of larger groups that are not joined to the leader then meet
-    all other blocks of their group.
+def compare_blocks(rows: DataFrame, payloads: DataFrame, joiner: Joiner, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Compare each block of every group within itself and with the group's leader.
+
+    ``rows`` has group, id, leader (the group's smallest id) and blocks; ``payloads`` has id and payload. Returns every
+    row with the smallest id it is joined to, and the rows of larger groups that are not joined to their leader.
     """
-    spark = rows.sparkSession
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    first = rows.select("*", F.explode(F.when(F.col("id") == F.col("leader"), everywhere).otherwise(F.array(own))).alias("block"), F.lit(True).alias("asks"))
-    _join_cells(first.join(payloads, "id"), joiner, percent).write.parquet(f"{folder}/within")
-    within = spark.read.parquet(f"{folder}/within")
-    links = within.select(F.col("id").alias("a"), F.col("to").alias("b")).where("a != b")
-    apart = within.where("blocks > 1 and to != leader").select("group", "id").distinct()
-    if apart.isEmpty():
-        return links
+    places = F.when(F.col("id") == F.col("leader"), _everywhere()).otherwise(F.array(_own_block()))
+    first = rows.select("group", "id", "leader", "blocks", F.explode(places).alias("block"), F.lit(True).alias("asks"))
+    _join_cells(first.join(payloads, "id"), joiner, percent).write.parquet(folder)
+    within = rows.sparkSession.read.parquet(folder)
+    return within, within.where("blocks > 1 and to != leader").select("group", "id").distinct()
+
+
+def compare_apart(rows: DataFrame, apart: DataFrame, payloads: DataFrame, joiner: Joiner, percent: int, folder: str) -> DataFrame:
+    """Let the rows in ``apart`` meet all blocks of their groups; returns links."""
     sides = apart.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("sides"))
-    large = rows.where("blocks > 1").join(sides, "group")
+    large = rows.select("group", "id", "leader", "blocks").where("blocks > 1").join(sides, "group")
     side = F.pmod(F.xxhash64("id", F.lit("side")), F.col("sides"))
-    asking = large.join(apart, ["group", "id"], "left_semi").select("*", side.alias("side"), F.explode(everywhere).alias("block"), F.lit(True).alias("asks"))
-    asked = large.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("side"), own.alias("block"), F.lit(False).alias("asks"))
+    asking = large.join(apart, ["group", "id"], "left_semi").select("*", side.alias("side"), F.explode(_everywhere()).alias("block"), F.lit(True).alias("asks"))
+    asked = large.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)).alias("side"), _own_block().alias("block"), F.lit(False).alias("asks"))
     cells = asking.unionByName(asked).withColumn("block", F.col("side") * F.col("blocks") + F.col("block")).drop("side", "sides")
-    _join_cells(cells.join(payloads, "id"), joiner, percent).write.parquet(f"{folder}/across")
-    across = spark.read.parquet(f"{folder}/across")
-    return links.unionByName(across.select(F.col("id").alias("a"), F.col("to").alias("b")).where("a != b"))
+    _join_cells(cells.join(payloads, "id"), joiner, percent).write.parquet(folder)
+    return _links(rows.sparkSession.read.parquet(folder))
+
+
+def link_groups(rows: DataFrame, payloads: DataFrame, joiner: Joiner, percent: int, folder: str) -> DataFrame:
+    """Links (``a``, ``b``) that connect what is similar within each group; see ``compare_blocks`` for the columns."""
+    within, apart = compare_blocks(rows, payloads, joiner, percent, f"{folder}/within")
+    if apart.isEmpty():
+        return _links(within)
+    return _links(within).unionByName(compare_apart(rows, apart, payloads, joiner, percent, f"{folder}/across"))
+
+
+def link_similar(members: DataFrame, bands: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links that connect the similar texts of each group of likely ones.
+
+    Where the comparison with the group's leader leaves few texts apart, they meet the whole group. A long chain of
+    texts leaves most of them apart; there, texts meet those with which they share a band of the signature. So each
+    text is sent a bounded number of times, unless a single band is a large group of unlike texts. ``members`` has
+    size besides the columns of ``compare_blocks``; ``bands`` has group and id.
+    """
+    within, apart = compare_blocks(members, texts, _join_similar, percent, f"{folder}/within")
+    links = _links(within)
+    if apart.isEmpty():
+        return links
+    chains = apart.groupBy("group").count().where(F.col("count") > MOST_SIDES * BLOCK_ROWS).select("group")
+    few = apart.join(chains, "group", "left_anti")
+    if not few.isEmpty():
+        links = links.unionByName(compare_apart(members, few, texts, _join_similar, percent, f"{folder}/across"))
+    if chains.isEmpty():
+        return links
+    joined = within.join(chains, "group", "left_semi").select("group", "id", "to").distinct().join(members.select("id", "size"), "id")
+    shared = joined.join(bands.select("id", F.col("group").alias("band")), "id").withColumn("group", F.xxhash64("group", "band"))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES))
+    groups = shared.groupBy("group").agg(
+        F.min("id").alias("leader"), blocks.alias("blocks"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.count("*").alias("n"), F.min("to").alias("low"), F.max("to").alias("high")
+    )
+    # Bands whose texts are joined already add nothing, nor do several bands with the same texts.
+    groups = groups.where("low < high").groupBy("leader", "blocks", "ids", "n").agg(F.min("group").alias("group"))
+    shared.select("group", "id").join(groups.select("group", "leader", "blocks"), "group").write.parquet(f"{folder}/shared")
+    return links.unionByName(link_groups(members.sparkSession.read.parquet(f"{folder}/shared"), texts, _join_similar, percent, f"{folder}/chains"))
 
 
 def sign_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -227,10 +276,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     signed = spark.read.parquet(f"{folder}/signed")
     usable = signed.where("size > 0 and id is not null")
 
-    sets = usable.groupBy("sum", "mixed", "size").agg(F.min("id").alias("first"))
-    signed.select("id", "size", "sum", "mixed").join(sets, ["sum", "mixed", "size"], "left").select("id", "size", "first").write.parquet(f"{folder}/sets")
-    rows = spark.read.parquet(f"{folder}/sets")
-    firsts = rows.where("id = first").select("id").distinct()
+    same = ["sum", "mixed", "size"]
+    signed.groupBy(same).agg(F.min(F.when(F.col("size") > 0, F.col("id"))).alias("first"), F.count("*").alias("n")).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    firsts = sets.where("first is not null").select(F.col("first").alias("id"))
     usable.join(firsts, "id", "left_semi").select("id", "size", "payload").write.parquet(f"{folder}/firsts")
     signs = spark.read.parquet(f"{folder}/firsts")
 
@@ -242,13 +291,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     sized = likely.join(signs.select("id", "size"), "id")
     groups = sized.groupBy(F.col("component").alias("group")).agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
-    members = likely.select("id", F.col("component").alias("group"), F.col("component").alias("leader")).join(groups, "group")
-    members.select("group", "id", "leader", "blocks").write.parquet(f"{folder}/members")
+    members = sized.select("id", "size", F.col("component").alias("group"), F.col("component").alias("leader")).join(groups, "group")
+    members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("payload"))
     may_be_among(texts, "id", members)[0].join(members.select("id"), "id", "left_semi").write.parquet(f"{folder}/texts")
-    similar = connected_components(link_groups(members, spark.read.parquet(f"{folder}/texts"), _join_similar, percent, f"{folder}/similar"))
+    similar = connected_components(link_similar(members, bands, spark.read.parquet(f"{folder}/texts"), percent, f"{folder}/similar"))
 
-    named = rows.join(similar.select(F.col("id").alias("first"), "component"), "first", "left")
-    component = F.coalesce("component", "first", "id")
+    sets.join(similar.withColumnRenamed("id", "first"), "first", "left").select(*same, "n", F.coalesce("component", "first").alias("component")).write.parquet(f"{folder}/named")
+    named = join_uneven(signed.select("id", *same), spark.read.parquet(f"{folder}/named"), same, "n")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return named.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
